@@ -7,7 +7,7 @@ show and avoid that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +40,8 @@ def validate_label_sheet(labels: DataFrame, codes: DataFrame) -> DataFrame:
     active = codes.where(~F.col("retired"))
     level1 = active.where(F.col("level") == 1).select(F.col("name").alias("c1_name")).distinct()
     level2 = active.where(F.col("level") == 2).select(F.col("name").alias("c2_name")).distinct()
-    j = (labels.join(F.broadcast(level1), F.col("category1") == F.col("c1_name"), "left")
-         .join(F.broadcast(level2), F.col("category2") == F.col("c2_name"), "left"))
+    j = (labels.join(level1, F.col("category1") == F.col("c1_name"), "left")
+         .join(level2, F.col("category2") == F.col("c2_name"), "left"))
     c1 = F.col("category1")
     reason = (F.when(c1.isNull() | (F.trim(c1) == ""), "missing_category1")
               .when(F.col("c1_name").isNull(), "unknown_category1")
@@ -162,10 +162,11 @@ def category_distribution(labels: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("level"), F.coalesce("category1", F.lit(MISSING)).alias("category")),
         F.struct(F.lit(2).alias("level"), F.coalesce("category2", F.lit(MISSING)).alias("category")))).alias("s"))
     counts = stacked.groupBy("s.level", "s.category").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = labels.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    # Every sheet row has one value per level, so a level's counts sum to the row count.
+    total = F.sum("n_rows").over(Window.partitionBy("level"))
+    return counts.select(
         F.col("level").cast(T.IntegerType()).alias("level"), "category", "n_rows",
-        (F.col("n_rows") / F.col("total")).alias("share"))
+        (F.col("n_rows") / total).alias("share"))
 
 
 def duplicate_file_names(documents: DataFrame, labels: DataFrame) -> DataFrame:
