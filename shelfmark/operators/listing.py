@@ -142,19 +142,20 @@ def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame,
     whose folders get a null depth).
     """
     nodes = snapshot.select("entry_id", "parent_id", "is_folder", "size_bytes")
-    direct = nodes.where(F.col("parent_id").isNotNull()).groupBy("parent_id").agg(
+    direct = nodes.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("owner")).agg(
         F.sum((~F.col("is_folder")).cast("long")).alias("d_files"),
         F.sum(F.col("is_folder").cast("long")).alias("d_folders"),
         F.sum("size_bytes").alias("d_bytes"))
-    folders = snapshot.where(F.col("is_folder")).select("entry_id", "parent_id", "path")
+    folders = snapshot.where(F.col("is_folder")).select("entry_id", F.col("parent_id").alias("folder_parent"),
+                                                        "path")
     n_folders = folders.count()
     limit = max_depth if max_depth is not None else n_folders + 1
     links = nodes.select(F.col("entry_id").alias("next_id"), F.col("parent_id").alias("next_parent"))
 
-    start = (folders.join(direct, folders.entry_id == direct.parent_id, "left")
+    start = (folders.join(direct, F.col("entry_id") == F.col("owner"), "left")
              .select(F.col("entry_id").alias("folder_id"),
                      F.col("entry_id").alias("anc"),
-                     folders.parent_id.alias("anc_parent"),
+                     F.col("folder_parent").alias("anc_parent"),
                      F.lit(0).alias("dist"),
                      F.coalesce("d_files", F.lit(0)).alias("d_files"),
                      F.coalesce("d_folders", F.lit(0)).alias("d_folders"),
@@ -188,9 +189,9 @@ def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame,
     for d in depths[1:]:
         depth = depth.unionByName(d)
 
-    return (folders.join(totals, folders.entry_id == totals.anc, "left")
-            .join(depth, folders.entry_id == depth.folder_id, "left")
-            .select(folders.entry_id, folders.path,
+    return (folders.join(totals, F.col("entry_id") == F.col("anc"), "left")
+            .join(depth, F.col("entry_id") == F.col("folder_id"), "left")
+            .select("entry_id", "path",
                     F.col("depth").cast("int").alias("depth"),
                     F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
                     F.coalesce("n_folders", F.lit(0)).cast("long").alias("n_folders"),
