@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import labels as label_ops
 from shelfmark.operators.common import md5_bucket, top_k_per_group
 from shelfmark.plans.corpus import Corpus
+from shelfmark.plans.sql_parts import CURRENT_FILES_CTE, DOCUMENT_CHAIN, DOCUMENT_TABLE_CHAIN, with_ctes
 from shelfmark.session import table_exists, write_table
 
 TARGETS = ("category1", "category2")
@@ -137,3 +138,107 @@ def top_terms_per_category(spark: SparkSession, source_dir: str, k: int = 20) ->
         F.count(F.lit(1)).alias("n_documents"))
     top = top_k_per_group(counts, ["category1"], [F.desc("n_documents"), F.asc("term")], k, salt_col="term")
     return top.select("category1", F.col("rank").cast("int").alias("rank"), "term", "n_documents")
+
+
+# Reference statements (DuckDB) of what the jobs above return ------------------------------
+
+PREPARE_LABEL_TABLE_SQL = """
+SELECT sheet_row, document_name, location, string_split(location, '\\') AS location_parts,
+       coalesce(category1, 'NotSpecified') AS category1, coalesce(category2, 'NotSpecified') AS category2,
+       entered_at
+FROM record_labels"""
+
+VALIDATE_LABEL_SHEET_SQL = """
+WITH c1 AS (SELECT DISTINCT name FROM category_codes WHERE level = 1 AND NOT retired),
+     c2 AS (SELECT DISTINCT name FROM category_codes WHERE level = 2 AND NOT retired)
+SELECT l.sheet_row, l.document_name, l.category1, l.category2,
+       CASE WHEN l.category1 IS NULL OR trim(l.category1) = '' THEN 'missing_category1'
+            WHEN c1.name IS NULL THEN 'unknown_category1'
+            WHEN l.category2 IS NOT NULL AND c2.name IS NULL THEN 'unknown_category2' END AS reason
+FROM record_labels l
+LEFT JOIN c1 ON c1.name = l.category1
+LEFT JOIN c2 ON c2.name = l.category2"""
+
+MERGE_LABEL_REVISIONS_SQL = """
+SELECT document_name, location, sheet_row, category1, category2, category3, entered_at, n_rows FROM (
+  SELECT document_name, regexp_replace(location, '\\\\+$', '') AS location, sheet_row, category1, category2,
+         category3, entered_at,
+         row_number() OVER (PARTITION BY document_name, regexp_replace(location, '\\\\+$', '')
+                            ORDER BY entered_at DESC, sheet_row DESC) AS rn,
+         count(*) OVER (PARTITION BY document_name, regexp_replace(location, '\\\\+$', '')) AS n_rows
+  FROM record_labels)
+WHERE rn = 1"""
+
+JOIN_LABELS_SQL = with_ctes(DOCUMENT_TABLE_CHAIN, """
+SELECT d.entry_id, l.sheet_row, l.document_name, coalesce(l.location, 'NotSpecified') AS location,
+       d.filetype, d.filesize, coalesce(d.translatedtext, 'NotSpecified') AS translatedtext, d.parent_id,
+       coalesce(l.category1, 'NotSpecified') AS category1, coalesce(l.category2, 'NotSpecified') AS category2
+FROM document_table d JOIN record_labels l ON d.filename = l.document_name""")
+
+JOIN_LABELS_BY_LOCATION_SQL = with_ctes(DOCUMENT_CHAIN, """
+SELECT entry_id, sheet_row, category1, category2, count(*) OVER (PARTITION BY entry_id) AS matched_rows
+FROM documents d JOIN record_labels l
+  ON l.document_name = d.name
+ AND '/' || replace(regexp_replace(l.location, '\\\\+$', ''), '\\', '/') = regexp_extract(d.path, '^(.*)/[^/]*$', 1)""")
+
+JOIN_NODE_LABELS_SQL = with_ctes([CURRENT_FILES_CTE], """
+SELECT c.entry_id, l.sheet_row, regexp_extract(c.path, '[^/]*$') AS node_name,
+       CASE WHEN c.is_folder THEN 'Folder' ELSE 'File' END AS node_kind, c.parent_id,
+       coalesce(l.location, 'NotSpecified') AS location,
+       coalesce(l.category1, 'NotSpecified') AS category1, coalesce(l.category2, 'NotSpecified') AS category2
+FROM current_files c JOIN record_labels l ON regexp_extract(c.path, '[^/]*$') = l.document_name""")
+
+ORPHAN_LABELS_SQL = with_ctes(DOCUMENT_CHAIN, """
+SELECT l.sheet_row, l.document_name, l.location,
+       lower(nfc_normalize(regexp_replace(l.document_name, '^\\s+|\\s+$', '', 'g'))) IN (
+         SELECT lower(nfc_normalize(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) FROM documents) AS loose_match
+FROM record_labels l
+WHERE l.document_name NOT IN (SELECT name FROM documents)""")
+
+UNLABELLED_DOCUMENTS_SQL = with_ctes(DOCUMENT_CHAIN, """
+SELECT entry_id, path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+FROM documents WHERE name NOT IN (SELECT document_name FROM record_labels)""")
+
+CATEGORY_DISTRIBUTION_SQL = """
+WITH s AS (
+  SELECT 1 AS level, coalesce(category1, 'NotSpecified') AS category FROM record_labels
+  UNION ALL
+  SELECT 2 AS level, coalesce(category2, 'NotSpecified') AS category FROM record_labels)
+SELECT CAST(level AS INTEGER) AS level, category, count(*) AS n_rows,
+       count(*) / (SELECT count(*) FROM record_labels) AS share
+FROM s GROUP BY level, category"""
+
+DUPLICATE_FILE_NAMES_SQL = with_ctes(DOCUMENT_CHAIN, """
+SELECT d.name, d.n_documents, d.n_folders, coalesce(l.n, 0) AS n_label_rows,
+       d.n_documents * coalesce(l.n, 0) AS join_rows
+FROM (SELECT name, count(*) AS n_documents, count(DISTINCT parent_id) AS n_folders
+      FROM documents GROUP BY name HAVING count(*) >= 2) d
+LEFT JOIN (SELECT document_name, count(*) AS n FROM record_labels GROUP BY document_name) l
+  ON l.document_name = d.name""")
+
+TRAIN_TEST_SPLIT_SQL = with_ctes(DOCUMENT_TABLE_CHAIN, """
+SELECT d.entry_id, l.sheet_row,
+       CASE WHEN CAST('0x' || substr(md5('100:' || CAST(d.entry_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 < 80
+            THEN 'train' ELSE 'test' END AS split
+FROM document_table d JOIN record_labels l ON d.filename = l.document_name""")
+
+INDEX_STRINGS_SQL = with_ctes(DOCUMENT_TABLE_CHAIN, """
+, rows AS (
+  SELECT coalesce(l.category1, 'NotSpecified') AS category1, coalesce(l.category2, 'NotSpecified') AS category2
+  FROM document_table d JOIN record_labels l ON d.filename = l.document_name),
+counts AS (
+  SELECT 'category1' AS target, category1 AS label, count(*) AS n_rows FROM rows GROUP BY category1
+  UNION ALL
+  SELECT 'category2' AS target, category2 AS label, count(*) AS n_rows FROM rows GROUP BY category2)
+SELECT target, label,
+       CAST(row_number() OVER (PARTITION BY target ORDER BY n_rows DESC, label) - 1 AS DOUBLE) AS class_index,
+       n_rows
+FROM counts""")
+
+CLASS_COUNT_SQL = with_ctes(DOCUMENT_TABLE_CHAIN, """
+, rows AS (
+  SELECT coalesce(l.category1, 'NotSpecified') AS category1, coalesce(l.category2, 'NotSpecified') AS category2
+  FROM document_table d JOIN record_labels l ON d.filename = l.document_name)
+SELECT 'category1' AS target, count(DISTINCT category1) AS n_classes FROM rows
+UNION ALL
+SELECT 'category2' AS target, count(DISTINCT category2) AS n_classes FROM rows""")

@@ -15,6 +15,8 @@ from shelfmark.operators import language as lang_ops
 from shelfmark.operators import terms as term_ops
 from shelfmark.operators.common import bounded_broadcast
 from shelfmark.plans.corpus import Corpus
+from shelfmark.plans.sql_parts import (ENGLISH_CTE, FLAT_CHAIN, LATEST_ATTEMPTS_CTE, LATEST_TRANSLATIONS_CTE,
+                                       ROUTED_CHAIN, with_ctes)
 from shelfmark.session import write_table
 
 # Largest lemma lexicon broadcast to every task.
@@ -255,3 +257,37 @@ def train_word_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     corpus = Corpus.of(spark, source_dir)
     vectors = emb_ops.train_word_vectors(_cleaned(corpus), seed=42)
     return write_table(vectors, corpus.path("learned_term_vectors"))
+
+
+# Reference statements (DuckDB) of what the jobs above return ------------------------------
+
+DEDUPE_EXTRACTIONS_SQL = with_ctes([LATEST_ATTEMPTS_CTE], "SELECT * FROM latest_attempts")
+
+ROUTE_SCANNED_SQL = with_ctes(ROUTED_CHAIN, "SELECT entry_id, source, flagged, text FROM routed")
+
+FLATTEN_TEXT_SQL = with_ctes(FLAT_CHAIN, "SELECT entry_id, filetext FROM flat")
+
+LATEST_TRANSLATIONS_SQL = with_ctes([LATEST_TRANSLATIONS_CTE], "SELECT * FROM current_translations")
+
+ROUTE_TRANSLATION_SQL = with_ctes(FLAT_CHAIN + [LATEST_TRANSLATIONS_CTE, ENGLISH_CTE], "SELECT * FROM english")
+
+TEXT_QUALITY_FLAGS_SQL = with_ctes(ROUTED_CHAIN, """
+SELECT r.entry_id, CAST(length(r.text) AS BIGINT) AS n_chars,
+       CAST(CASE WHEN r.text IS NULL THEN 0 ELSE len(string_split(r.text, chr(10))) END AS BIGINT) AS n_lines,
+       CAST(coalesce(m.max_line_repeat, 0) AS BIGINT) AS max_line_repeat,
+       coalesce(contains(r.text, chr(65533)), false) AS has_replacement, r.flagged
+FROM routed r
+LEFT JOIN (
+  SELECT entry_id, max(n) AS max_line_repeat FROM (
+    SELECT entry_id, line, count(*) AS n
+    FROM (SELECT entry_id, unnest(string_split(text, chr(10))) AS line FROM routed WHERE text IS NOT NULL)
+    GROUP BY entry_id, line)
+  GROUP BY entry_id) m USING (entry_id)""")
+
+EXACT_DUPLICATE_TEXTS_SQL = with_ctes(FLAT_CHAIN, """
+SELECT entry_id, text_sha256, group_size, first_entry_id FROM (
+  SELECT entry_id, sha256(filetext) AS text_sha256,
+         count(*) OVER (PARTITION BY filetext) AS group_size,
+         min(entry_id) OVER (PARTITION BY filetext) AS first_entry_id
+  FROM flat WHERE filetext IS NOT NULL AND trim(filetext) <> '')
+WHERE group_size >= 2""")
