@@ -35,14 +35,15 @@ _MODEL_CLASSES = {
 }
 
 
-def make_classifier(name: str, seed: int = 42, max_bins: int = 32):
+def make_classifier(name: str, seed: int = 42, max_bins: int = 32, parallelism: int = 8):
     """The estimator for a classifier name, with the settings the archive's models use."""
     if name == "logistic_regression":
         return LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.0, family="multinomial",
                                   standardization=True, fitIntercept=True)
     if name == "one_vs_rest":
+        # The per-class models are independent, so several are fitted at once.
         return OneVsRest(classifier=LogisticRegression(maxIter=10, tol=1e-6, regParam=0.0, fitIntercept=True,
-                                                       family="binomial"))
+                                                       family="binomial"), parallelism=parallelism)
     if name == "decision_tree":
         return DecisionTreeClassifier(maxDepth=3, impurity="gini", maxBins=max_bins, seed=seed)
     if name == "random_forest":
