@@ -2,7 +2,7 @@
 
 Each micro-batch merges its changed entries into the latest-row-per-entry table (as the
 listing stream does), then scores only the current documents whose (entry_id, path,
-parent_id, size_bytes) has not been scored before.  Scores are kept per such signature,
+parent_id, size_bytes, names in its folder) has not been scored before.  Scores are kept per such signature,
 so a document that is unchanged between crawls keeps its labels and is never scored
 again, also after a restart; documents deleted by a newer crawl drop out of the
 predictions.  Every table is written per batch id, so replays are exactly-once.
@@ -19,12 +19,22 @@ from shelfmark.streaming.listing import LATEST_COLUMNS, current_from_latest, lat
     read_listing_stream
 from shelfmark.streaming.versions import BatchVersions
 
-KEY = ["entry_id", "path", "parent_id", "size_bytes"]
+# A document is scored again when any of these change; folder_names is a hash of the sorted
+# names in its folder, which the hierarchy view reads.
+KEY = ["entry_id", "path", "parent_id", "size_bytes", "folder_names"]
+
+
+def keyed_documents(current: DataFrame) -> DataFrame:
+    """Current document rows with the folder_names hash of their folder."""
+    folders = doc_ops.folder_siblings(current, documents_only=False).select(
+        F.col("parent_id").alias("_folder"), F.xxhash64("adj_nodes").alias("folder_names"))
+    docs = current.where(listing_ops.document_flag())
+    return docs.join(folders, docs.parent_id.eqNullSafe(F.col("_folder")), "left").drop("_folder")
 
 
 def current_predictions(current: DataFrame, scored: DataFrame) -> DataFrame:
     """(entry_id, filename, category1, category2) of the current documents, from scores by signature."""
-    docs = current.where(listing_ops.document_flag()).select(*KEY)
+    docs = keyed_documents(current).select(*KEY)
     same = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in KEY]
     s = scored.select(*[F.col(c).alias(f"_s_{c}") for c in KEY], "filename", "category1", "category2")
     return docs.join(s, same, "inner").select("entry_id", "filename", "category1", "category2")
@@ -43,7 +53,7 @@ def run_prediction_stream(spark: SparkSession, source_dir: str, work_dir: str, s
         latest = latest_versions.latest()
         current = current_from_latest(latest)
         scored = scored_versions.latest(before=batch_id)
-        docs = current.where(listing_ops.document_flag())
+        docs = keyed_documents(current)
         if scored is not None:
             seen = scored.select(*[F.col(c).alias(f"_s_{c}") for c in KEY])
             docs = docs.join(seen, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in KEY], "left_anti")
