@@ -204,3 +204,18 @@ def test_list_literals(spark):
     got = sorted((r["request_id"], r["position"], r["path"], r["valid"]) for r in out)
     assert got == [(1, 0, "/records/a.pdf", True), (1, 1, "/records/b's.doc", True), (3, None, None, False),
                    (4, 0, "/records/café.pdf", True), (4, 1, "/records/a.pdf", True)]
+
+
+def test_label_sheet_export_round_trip(spark, tmp_path):
+    from shelfmark.sources.label_sheet import read_label_sheet_csv
+
+    csv = tmp_path / "sheet.csv"
+    csv.write_text('Document Name,Location,Category 1 (Mandatory),Category 2 (Optional),Category 3 (Optional)\n'
+                   '"Plan, ""final"".docx","records\\Audit\\",Audit,,Keep 7y\n'
+                   '"Minutes.docx","records\\Board",Governance,"Two\nlines",\n', encoding="utf-8")
+    rows = read_label_sheet_csv(spark, str(csv)).collect()
+    assert [tuple(r) for r in rows] == [
+        ('Plan, "final".docx', "records\\Audit\\", "Audit", "NotSpecified"),
+        ("Minutes.docx", "records\\Board", "Governance", "Two\nlines")]
+    kept = read_label_sheet_csv(spark, str(csv), keep_retention=True, fill=None).collect()
+    assert kept[0]["category3"] == "Keep 7y" and kept[1]["category3"] is None
