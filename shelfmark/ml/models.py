@@ -94,7 +94,7 @@ class ViewModel:
                           self.featurizer_id)
 
     def features(self, docs: DataFrame, folders: DataFrame | None = None) -> DataFrame:
-        """Document rows with a ``features`` vector (hierarchy needs the folder_siblings table)."""
+        """Document rows with a ``features`` vector (hierarchy needs the folder name pairs)."""
         return self.featurizer.features(docs, folders)
 
     # Scores ------------------------------------------------------------------------------
@@ -163,12 +163,12 @@ class Featurizer:
     featurizer_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def features(self, docs: DataFrame, folders: DataFrame | None = None) -> DataFrame:
-        """Document rows with a ``features`` vector (hierarchy needs the folder_siblings table)."""
+        """Document rows with a ``features`` vector (hierarchy needs the folder name pairs)."""
         prepared = V.prepare(self.view, docs, self.stem)
         out = self.doc_model.transform(prepared)
         if self.view == "hierarchy":
             if folders is None:
-                raise ValueError("the hierarchy view needs the folder_siblings table")
+                raise ValueError("the hierarchy view needs the folder name pairs")
             out = V.assemble_hierarchy(out, V.folder_vectors(self.folder_model, folders))
         return out
 

@@ -9,9 +9,10 @@ Token preparation has no fitted state and is applied by ``prepare``; everything
 (IDF weights, the file-type index) lives in a ``PipelineModel`` saved with the model, so
 a document's features never depend on the batch it is scored in.
 
-The hierarchy view never copies a folder's sibling list to its documents: the sibling
-block is hashed and weighted once per folder, and its document frequency is the number
-of documents per folder summed over the folders containing a bucket.  Only the weighted
+The hierarchy view never gathers a folder's names into one list and never copies them to
+its documents: the sibling block is counted from distinct (folder, name) pairs by
+aggregation, weighted once per folder, and its document frequency is the number of
+documents per folder summed over the folders containing a bucket.  Only the weighted
 sparse vector (at most 10,000 entries) is joined to the documents by parent_id.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StringIndexer, VectorAssembler
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +46,34 @@ def prepare(view: str, docs: DataFrame, stem: bool = True) -> DataFrame:
     raise ValueError(f"unknown view {view!r}")
 
 
-def folder_tokens(folders: DataFrame) -> DataFrame:
-    """(parent_id, sibling_tokens) from the folder_siblings table."""
-    return folders.select("parent_id",
-                          normalize_tokens(tokenize(F.array_join("adj_nodes", " "))).alias("sibling_tokens"))
+def folder_bucket_counts(folders: DataFrame) -> DataFrame:
+    """(parent_id, bucket, count): hashed counts of the words of the names in each folder.
+
+    ``folders`` holds distinct (parent_id, name) pairs.  Words are counted per (folder,
+    word) with partial aggregation, so a folder holding a large share of all entries is
+    spread over many tasks; each distinct word is hashed once, with the same hashing as
+    the document blocks.  A folder's result has at most ``NUM_BUCKETS`` rows.
+    """
+    words = (folders.select("parent_id", F.explode(normalize_tokens(tokenize(F.col("name")))).alias("word"))
+             .groupBy("parent_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    vocabulary = words.select("word").distinct().select("word", F.array("word").alias("_one"))
+    hashed = HashingTF(numFeatures=NUM_BUCKETS, inputCol="_one", outputCol="_tf").transform(vocabulary)
+    buckets = vector_entries(hashed, "_tf", "bucket", "_c", keep=["word"]).select("word", "bucket")
+    return (words.join(buckets, "word").groupBy("parent_id", "bucket")
+            .agg(F.sum("n").cast("double").alias("count")))
+
+
+@F.udf(VectorUDT())
+def _sparse_block(entries):
+    # One call per folder, on at most NUM_BUCKETS sorted (bucket, count) pairs.
+    return Vectors.sparse(NUM_BUCKETS, [int(e[0]) for e in entries], [float(e[1]) for e in entries])
+
+
+def folder_count_vectors(folders: DataFrame) -> DataFrame:
+    """(parent_id, sibling_tf): each folder's hashed word counts as a sparse vector."""
+    entries = folder_bucket_counts(folders).groupBy("parent_id").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("entries"))
+    return entries.select("parent_id", _sparse_block("entries").alias("sibling_tf"))
 
 
 def fit_document_pipeline(view: str, train_docs: DataFrame, weighting: str = "tfidf") -> PipelineModel:
@@ -79,27 +104,26 @@ def fit_document_pipeline(view: str, train_docs: DataFrame, weighting: str = "tf
 
 
 def fit_folder_pipeline(train_docs: DataFrame, folders: DataFrame, weighting: str = "tfidf") -> PipelineModel:
-    """Fit the sibling-name block: hashed per folder, document frequency counted per document.
+    """Fit the sibling-name block: document frequency counted per training document.
 
-    ``train_docs`` holds distinct training documents with parent_id.  A folder's buckets
-    count once for each training document in it.
+    ``train_docs`` holds distinct training documents with parent_id; ``folders`` the
+    distinct (parent_id, name) pairs.  A folder's buckets count once for each training
+    document in it.  Only the IDF vector (``NUM_BUCKETS`` values) reaches the driver.
     """
-    hashing = HashingTF(numFeatures=NUM_BUCKETS, inputCol="sibling_tokens", outputCol="sibling_tf")
     if weighting == "counts":
-        return Pipeline(stages=[hashing]).fit(folders.limit(1))
+        return Pipeline(stages=[]).fit(train_docs.limit(0))
     per_folder = train_docs.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n_docs"))
     n_docs = train_docs.count()
-    hashed = hashing.transform(folder_tokens(folders).join(per_folder, "parent_id"))
-    entries = vector_entries(hashed, "sibling_tf", "bucket", "count", keep=["parent_id", "n_docs"])
+    entries = folder_bucket_counts(folders).join(per_folder, "parent_id")
     idf_rows = bucket_idf(entries, n_docs, MIN_DOC_FREQ, weight_col="n_docs").collect()
     scaling = ElementwiseProduct(scalingVec=Vectors.dense(idf_vector(idf_rows, NUM_BUCKETS)),
                                  inputCol="sibling_tf", outputCol="sibling_tfidf")
-    return Pipeline(stages=[hashing, scaling]).fit(folders.limit(1))
+    return Pipeline(stages=[scaling]).fit(train_docs.limit(0))
 
 
 def folder_vectors(folder_model: PipelineModel, folders: DataFrame) -> DataFrame:
     """(parent_id, sibling_vector) for every folder, weighted by the fitted block."""
-    out = folder_model.transform(folder_tokens(folders))
+    out = folder_model.transform(folder_count_vectors(folders))
     col = "sibling_tfidf" if "sibling_tfidf" in out.columns else "sibling_tf"
     return out.select("parent_id", F.col(col).alias("sibling_vector"))
 

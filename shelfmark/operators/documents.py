@@ -60,6 +60,15 @@ def folder_siblings(snapshot: DataFrame, documents_only: bool = True) -> DataFra
     return folders
 
 
+def folder_names(snapshot: DataFrame) -> DataFrame:
+    """Distinct (parent_id, name) pairs: the base names of everything in each folder.
+
+    This is the hierarchy view's evidence about a folder, kept as rows rather than one
+    list per folder, so no folder's names are ever gathered in one place.
+    """
+    return snapshot.select("parent_id", base_name("path").alias("name")).distinct()
+
+
 def hierarchy_nodes(snapshot: DataFrame) -> DataFrame:
     """Node table of the folder graph: every current entry with its kind, folder and neighbour count.
 

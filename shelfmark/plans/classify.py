@@ -16,7 +16,7 @@ from shelfmark.ml.models import ViewModel, argmax_index
 from shelfmark.ml.views import VIEWS
 from shelfmark.plans.corpus import Corpus
 from shelfmark.plans.labels import TARGETS
-from shelfmark.plans.training import VOTE_WEIGHTS, all_folder_siblings, ensemble_models, vote, vote_index
+from shelfmark.plans.training import VOTE_WEIGHTS, all_folder_names, ensemble_models, vote, vote_index
 from shelfmark.session import write_table
 
 
@@ -47,7 +47,7 @@ def document_scores(corpus: Corpus) -> DataFrame:
     """The stored wide scores of every current document."""
     def build():
         models = ensemble_models(corpus)
-        return score_documents(corpus.document_table(), all_folder_siblings(corpus), models)
+        return score_documents(corpus.document_table(), all_folder_names(corpus), models)
     return corpus.stored("document_scores", build)
 
 
@@ -232,7 +232,7 @@ def save_load_model(spark: SparkSession, source_dir: str, view: str = "propertie
     loaded = ViewModel.load(spark, folder)
     if loaded.labels != model.labels:
         raise ValueError("the reloaded class dictionary differs from the saved one")
-    folders = all_folder_siblings(corpus)
+    folders = all_folder_names(corpus)
     docs = corpus.document_table()
     before = model.score(docs, folders).select("entry_id", F.col("probability").alias("probability_before"))
     after = loaded.score(docs, folders).select("entry_id", F.col("probability").alias("probability_after"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.paths import area
 from shelfmark.functions import text as text_fn
 from shelfmark.ml import views as V
+from shelfmark.operators import documents as doc_ops
 from shelfmark.operators import duplicates as dup_ops
 from shelfmark.operators import embeddings as emb_ops
 from shelfmark.operators import extraction as ext_ops
@@ -191,7 +192,9 @@ def hierarchy_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
     corpus = Corpus.of(spark, source_dir)
     docs = corpus.document_table()
-    folders = corpus.folder_siblings()
+    # Block B covers the folders holding documents, as the folder_siblings table does.
+    doc_folders = docs.select("parent_id").distinct()
+    folders = doc_ops.folder_names(corpus.current_files()).join(doc_folders, "parent_id", "left_semi")
     featurizer = fit_featurizer("hierarchy", docs, folders)
     named = featurizer.doc_model.transform(V.prepare("hierarchy", docs))
     name_col = "name_tfidf" if "name_tfidf" in named.columns else "name_tf"

@@ -27,10 +27,9 @@ VOTE_WEIGHTS = (1.0, 2.0, 2.0)
 TIE_TOLERANCE = 1e-12
 
 
-def all_folder_siblings(corpus: Corpus) -> DataFrame:
-    """Sibling lists of every current folder (not only those holding documents), stored once."""
-    return corpus.stored("folder_siblings_all",
-                         lambda: doc_ops.folder_siblings(corpus.current_files(), documents_only=False))
+def all_folder_names(corpus: Corpus) -> DataFrame:
+    """Distinct (parent_id, name) pairs of every current folder, stored once."""
+    return corpus.stored("folder_names", lambda: doc_ops.folder_names(corpus.current_files()))
 
 
 def training_rows(corpus: Corpus) -> DataFrame:
@@ -96,7 +95,7 @@ def train_ensemble_run(corpus: Corpus) -> DataFrame:
         return corpus.spark.read.parquet(out_path)
     rows = training_rows(corpus)
     labels = dictionaries(corpus)
-    folders = all_folder_siblings(corpus)
+    folders = all_folder_names(corpus)
     train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
     held_out = []
     for view in VIEWS:
@@ -185,7 +184,7 @@ def train_hierarchy_classifier(spark: SparkSession, source_dir: str) -> DataFram
                 .withColumn("split", split_column(F.col("entry_id"))))
         labels = {t: [r["label"] for r in class_dictionary(nodes).where(F.col("target") == t)
                       .orderBy("class_index").collect()] for t in TARGETS}
-        folders = all_folder_siblings(corpus)
+        folders = all_folder_names(corpus)
         train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
         featurizer = fit_featurizer("hierarchy", train_docs, folders)
         featured = featurizer.features(rows, folders).persist(StorageLevel.MEMORY_AND_DISK)

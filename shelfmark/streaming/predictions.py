@@ -19,15 +19,16 @@ from shelfmark.streaming.listing import LATEST_COLUMNS, current_from_latest, lat
     read_listing_stream
 from shelfmark.streaming.versions import BatchVersions
 
-# A document is scored again when any of these change; folder_names is a hash of the sorted
-# names in its folder, which the hierarchy view reads.
+# A document is scored again when any of these change; folder_names fingerprints the set
+# of names in its folder, which the hierarchy view reads.
 KEY = ["entry_id", "path", "parent_id", "size_bytes", "folder_names"]
 
 
 def keyed_documents(current: DataFrame) -> DataFrame:
     """Current document rows with the folder_names hash of their folder."""
-    folders = doc_ops.folder_siblings(current, documents_only=False).select(
-        F.col("parent_id").alias("_folder"), F.xxhash64("adj_nodes").alias("folder_names"))
+    # An order-free fingerprint of each folder's distinct names, built by aggregation.
+    folders = doc_ops.folder_names(current).groupBy(F.col("parent_id").alias("_folder")).agg(
+        F.struct(F.bit_xor(F.xxhash64("name")), F.count(F.lit(1))).alias("folder_names"))
     docs = current.where(listing_ops.document_flag())
     return docs.join(folders, docs.parent_id.eqNullSafe(F.col("_folder")), "left").drop("_folder")
 
@@ -82,7 +83,7 @@ def model_scorer(spark: SparkSession, source_dir: str):
     ext, tr = corpus.archive.extractions, corpus.archive.translations
 
     def score(listing_rows: DataFrame, current: DataFrame) -> DataFrame:
-        folders = doc_ops.folder_siblings(current, documents_only=False)
+        folders = doc_ops.folder_names(current)
         table = doc_ops.build_document_table(listing_rows, ext, tr)
         v = voted(score_documents(table, folders, models))
         return v.select("entry_id", "filename", *[decode(F.col(f"i_{t}"), labels[t]).alias(t) for t in TARGETS])
