@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.paths import base_name, extension, file_type_code, folder_parts
-from shelfmark.operators.extraction import (dedupe_extractions, flatten_text, latest_translations,
-                                            route_scanned, route_translation)
+from shelfmark.operators.extraction import (dedupe_extractions, flatten, latest_translations, route_scanned,
+                                            route_translation)
 from shelfmark.operators.listing import document_flag
 
 DOCUMENT_TABLE_COLUMNS = ["entry_id", "filename", "filepath", "filetype", "filesize", "filetext",
@@ -103,7 +103,9 @@ def build_document_table(snapshot: DataFrame, extractions: DataFrame, translatio
                         file_type_code("path").alias("filetype"), F.col("size_bytes").alias("filesize"),
                         "parent_id")
     routed = route_scanned(props.select("entry_id", "filetype"), dedupe_extractions(extractions))
-    flat = flatten_text(routed, replacement)
-    english = route_translation(routed, flat, latest_translations(translations), replacement)
-    return (props.join(flat, "entry_id", "left").join(english, "entry_id", "left")
-            .select(*DOCUMENT_TABLE_COLUMNS))
+    # Routed text is computed once; flattening and the translation lookup are projections
+    # and one join over it.
+    flat = routed.withColumn("filetext", flatten(F.col("text"), F.col("source"), replacement))
+    english = route_translation(flat, None, latest_translations(translations), replacement)
+    texts = flat.select("entry_id", "filetext").join(english, "entry_id")
+    return props.join(texts, "entry_id", "left").select(*DOCUMENT_TABLE_COLUMNS)

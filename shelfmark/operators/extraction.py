@@ -88,14 +88,17 @@ def latest_translations(translations: DataFrame) -> DataFrame:
                     "n_versions"))
 
 
-def route_translation(routed: DataFrame, flattened: DataFrame, current_translations: DataFrame,
+def route_translation(routed: DataFrame, flattened: DataFrame | None, current_translations: DataFrame,
                       replacement: str = "") -> DataFrame:
     """English body text per document: its stored translation when one exists, else itself.
 
     The lookup key is the lower-case hex SHA-256 of the UTF-8 bytes of the unflattened text.
+    ``flattened`` holds (entry_id, filetext); when it is None, ``routed`` carries filetext
+    itself, and the routed rows are then computed once for both.
     """
-    docs = (routed.select("entry_id", "text").join(flattened, "entry_id")
-            .withColumn("h", F.sha2(F.col("text"), 256)))
+    base = (routed.select("entry_id", "text", "filetext") if flattened is None
+            else routed.select("entry_id", "text").join(flattened, "entry_id"))
+    docs = base.withColumn("h", F.sha2(F.col("text"), 256))
     tr = current_translations.select(F.col("source_sha256").alias("h"), "translation_id", "translated_text")
     j = docs.join(tr, "h", "left")
     matched = F.col("translation_id").isNotNull() & F.col("text").isNotNull()
