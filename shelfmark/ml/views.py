@@ -107,14 +107,18 @@ def fit_folder_pipeline(train_docs: DataFrame, folders: DataFrame, weighting: st
     """Fit the sibling-name block: document frequency counted per training document.
 
     ``train_docs`` holds distinct training documents with parent_id; ``folders`` the
-    distinct (parent_id, name) pairs.  A folder's buckets count once for each training
+    distinct (parent_id, name) pairs or their counted (parent_id, sibling_tf) vectors.  A folder's buckets count once for each training
     document in it.  Only the IDF vector (``NUM_BUCKETS`` values) reaches the driver.
     """
     if weighting == "counts":
         return Pipeline(stages=[]).fit(train_docs.limit(0))
     per_folder = train_docs.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n_docs"))
     n_docs = train_docs.count()
-    entries = folder_bucket_counts(folders).join(per_folder, "parent_id")
+    if "sibling_tf" in folders.columns:
+        counts = vector_entries(folders, "sibling_tf", "bucket", "count", keep=["parent_id"])
+    else:
+        counts = folder_bucket_counts(folders)
+    entries = counts.join(per_folder, "parent_id")
     idf_rows = bucket_idf(entries, n_docs, MIN_DOC_FREQ, weight_col="n_docs").collect()
     scaling = ElementwiseProduct(scalingVec=Vectors.dense(idf_vector(idf_rows, NUM_BUCKETS)),
                                  inputCol="sibling_tf", outputCol="sibling_tfidf")
@@ -122,8 +126,13 @@ def fit_folder_pipeline(train_docs: DataFrame, folders: DataFrame, weighting: st
 
 
 def folder_vectors(folder_model: PipelineModel, folders: DataFrame) -> DataFrame:
-    """(parent_id, sibling_vector) for every folder, weighted by the fitted block."""
-    out = folder_model.transform(folder_count_vectors(folders))
+    """(parent_id, sibling_vector) for every folder, weighted by the fitted block.
+
+    ``folders`` is either distinct (parent_id, name) pairs or, already counted, the
+    (parent_id, sibling_tf) table of ``folder_count_vectors``.
+    """
+    counted = folders if "sibling_tf" in folders.columns else folder_count_vectors(folders)
+    out = folder_model.transform(counted.select("parent_id", "sibling_tf"))
     col = "sibling_tfidf" if "sibling_tfidf" in out.columns else "sibling_tf"
     return out.select("parent_id", F.col(col).alias("sibling_vector"))
 

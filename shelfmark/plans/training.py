@@ -28,8 +28,15 @@ TIE_TOLERANCE = 1e-12
 
 
 def all_folder_names(corpus: Corpus) -> DataFrame:
-    """Distinct (parent_id, name) pairs of every current folder, stored once."""
-    return corpus.stored("folder_names", lambda: doc_ops.folder_names(corpus.current_files()))
+    """(parent_id, sibling_tf): hashed word counts of the names in every current folder.
+
+    The counts depend on the listing only, not on any fitted state, so they are built
+    once per archive and stored; the hierarchy view only weights and joins them.
+    """
+    from shelfmark.ml.views import folder_count_vectors
+
+    return corpus.stored("folder_term_counts",
+                         lambda: folder_count_vectors(doc_ops.folder_names(corpus.current_files())))
 
 
 def training_rows(corpus: Corpus) -> DataFrame:
