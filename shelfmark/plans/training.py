@@ -10,6 +10,8 @@ stored so that every evaluation reads them instead of retraining.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -104,16 +106,25 @@ def train_ensemble_run(corpus: Corpus) -> DataFrame:
     labels = dictionaries(corpus)
     folders = all_folder_names(corpus)
     train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
-    held_out = []
-    for view in VIEWS:
+
+    def train_view(view: str) -> None:
         featurizer = fit_featurizer(view, train_docs, folders)
         featured = featurizer.features(rows, folders).persist(StorageLevel.MEMORY_AND_DISK)
-        for target in TARGETS:
+
+        def train_target(target: str) -> DataFrame:
             model = fit_view_model(featurizer, featured.where(F.col("split") == "train"), target, labels[target])
             model.save(corpus.spark, model_path(corpus, view, target))
-            held_out.append(_held_out_rows(model, featured.where(F.col("split") == "test"), view))
-        write_table(_union(held_out[-len(TARGETS):]), corpus.path(f"heldout_{view}"))
+            return _held_out_rows(model, featured.where(F.col("split") == "test"), view)
+
+        with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+            held_out = list(pool.map(train_target, TARGETS))
+        write_table(_union(held_out), corpus.path(f"heldout_{view}"))
         featured.unpersist()
+
+    # The views and targets are independent jobs over cached features; submitting them
+    # together lets the scheduler fill the executors while each waits on its own steps.
+    with ThreadPoolExecutor(max_workers=len(VIEWS)) as pool:
+        list(pool.map(train_view, VIEWS))
     views = _union([corpus.spark.read.parquet(corpus.path(f"heldout_{v}")) for v in VIEWS])
     write_table(_with_vote(views, labels), out_path)
     return corpus.spark.read.parquet(out_path)
