@@ -104,21 +104,3 @@ def split_sentences(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The lower-cased text split on runs of white space (line breaks included), no empty words."""
     return F.filter(F.split(F.lower(_col(text)), r"\s+", -1), lambda w: w != F.lit(""))
-
-
-def word_shingles(words_arr: Column | str, k: int = 5) -> Column:
-    """Distinct 64-bit hashes of the runs of ``k`` consecutive words of a word array.
-
-    The runs are built from ``k`` shifted slices joined element-wise with ``zip_with``: the
-    slices are inputs of the higher-order functions and are evaluated once per row, and the
-    lambdas read only their own arguments (a lambda that captured the word array would
-    re-evaluate it for every element).  Arrays with fewer than ``k`` words give an empty array.
-    """
-    w = _col(words_arr)
-    m = F.size(w) - (k - 1)
-    shifted = [F.when(m > 0, F.slice(w, j + 1, F.greatest(m, F.lit(1)))).otherwise(F.array().cast("array<string>"))
-               for j in range(k)]
-    joined = shifted[0]
-    for nxt in shifted[1:]:
-        joined = F.zip_with(joined, nxt, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.transform(joined, lambda g: F.xxhash64(g)))
