@@ -34,6 +34,9 @@ VIEWS = ("text", "properties", "hierarchy")
 def prepare(view: str, docs: DataFrame, stem: bool = True) -> DataFrame:
     """Add the view's token and value columns to document rows (no fitted state)."""
     if view == "text":
+        if stem and "text_tokens" in docs.columns:
+            # Stemmed tokens already read from a stored token table.
+            return docs
         # Documents without text read as the fill value the training rows carry.
         text = F.coalesce(F.col("translatedtext"), F.lit(MISSING))
         return docs.withColumn("text_tokens", clean_tokens(text, stop_words=True, stem=stem))

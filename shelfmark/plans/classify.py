@@ -47,7 +47,8 @@ def document_scores(corpus: Corpus) -> DataFrame:
     """The stored wide scores of every current document."""
     def build():
         models = ensemble_models(corpus)
-        return score_documents(corpus.document_table(), all_folder_names(corpus), models)
+        docs = corpus.document_table().join(corpus.text_view_tokens(), "entry_id")
+        return score_documents(docs, all_folder_names(corpus), models)
     return corpus.stored("document_scores", build)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import clean_tokens, normalize_tokens, remove_stop_words, stem_tokens, tokenize
 from shelfmark.operators import documents as doc_ops
 from shelfmark.operators import listing as listing_ops
+from shelfmark.operators.labels import MISSING
 from shelfmark.session import cached_table, workspace, write_table
 from shelfmark.sources.tables import Archive
 
@@ -78,6 +79,19 @@ class Corpus:
             return d.withColumn("stems", stem_tokens("cleaned"))
         return self.stored("document_tokens", build)
 
+    def text_view_tokens(self) -> DataFrame:
+        """(entry_id, text_tokens): the text view's stemmed tokens of every document.
+
+        They are read from the stored token table rather than stemmed again; a document
+        without text carries the tokens of the fill value, as the text view gives it.
+        """
+        fill = self.spark.range(1).select(clean_tokens(F.lit(MISSING))).first()[0]
+        docs = self.document_table().select("entry_id", F.col("translatedtext").isNull().alias("_no_text"))
+        stems = self.tokens().select("entry_id", "stems")
+        tokens = (F.when(F.col("_no_text"), F.array(*[F.lit(t) for t in fill]))
+                  .otherwise(F.coalesce(F.col("stems"), F.array().cast("array<string>"))))
+        return docs.join(stems, "entry_id", "left").select("entry_id", tokens.alias("text_tokens"))
+
     def stems(self) -> DataFrame:
         return self.tokens().select("entry_id", F.col("stems").alias("tokens"))
 

@@ -46,7 +46,8 @@ def training_rows(corpus: Corpus) -> DataFrame:
     def build():
         rows = join_labels_table(corpus)
         docs = corpus.document_table().select("entry_id", "filename", "filepath")
-        return rows.join(docs, "entry_id").withColumn("split", split_column(F.col("entry_id")))
+        return (rows.join(docs, "entry_id").join(corpus.text_view_tokens(), "entry_id")
+                .withColumn("split", split_column(F.col("entry_id"))))
     return corpus.stored("training_rows_split", build)
 
 
