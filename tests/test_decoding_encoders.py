@@ -24,6 +24,7 @@ def make_docx(paragraphs: list[str]) -> bytes:
 
 @pytest.fixture()
 def file_tree(tmp_path):
+    # Made-up files for the test; bad.docx and latin1.doc are deliberately undecodable.
     files = {
         "x.pdf": b"%PDF-1.4 scanned",
         "a b/y z.docx": make_docx(["Plan 2020", "Second paragraph"]),
