@@ -20,8 +20,9 @@ from shelfmark.plans.sql_parts import (ENGLISH_CTE, FLAT_CHAIN, LATEST_ATTEMPTS_
                                        ROUTED_CHAIN, with_ctes)
 from shelfmark.session import write_table
 
-# Largest lemma lexicon broadcast to every task.
-MAX_BROADCAST_FORMS = 5_000_000
+# Largest lemma lexicon broadcast to every task: a million (form, lemma) pairs of short
+# words is some tens of megabytes; a larger lexicon is joined by shuffle.
+MAX_BROADCAST_FORMS = 1_000_000
 
 
 def dedupe_extractions(spark: SparkSession, source_dir: str) -> DataFrame:
