@@ -92,6 +92,26 @@ def duplicate_file_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_ops.duplicate_file_names(corpus.documents(), corpus.archive.record_labels)
 
 
+def label_coverage_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per top-level area folder: current documents, those a sheet row names by name and
+    folder, and their share; where records staff have the most labelling left to do.
+
+    The area is the second folder below the root ('/records/Finance/...' gives Finance);
+    documents directly in the root folder have a null area.
+    """
+    from shelfmark.functions.paths import folder_parts
+
+    corpus = Corpus.of(spark, source_dir)
+    docs = corpus.documents()
+    matched = (label_ops.join_labels_by_location(docs, corpus.archive.record_labels)
+               .select("entry_id").distinct().withColumn("labelled", F.lit(1)))
+    areas = docs.select("entry_id", F.try_element_at(folder_parts("path"), F.lit(2)).alias("area"))
+    counts = areas.join(matched, "entry_id", "left").groupBy("area").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.sum(F.coalesce(F.col("labelled"), F.lit(0))).cast("long").alias("n_labelled"))
+    return counts.withColumn("labelled_share", F.col("n_labelled") / F.col("n_documents"))
+
+
 def split_column(entry_id: F.Column, seed: int = 100, train_percent: int = 80) -> F.Column:
     """'train' or 'test' from the entry_id alone (see ``md5_bucket``)."""
     return F.when(md5_bucket(entry_id, seed) < train_percent, F.lit("train")).otherwise(F.lit("test"))
@@ -242,3 +262,19 @@ CLASS_COUNT_SQL = with_ctes(DOCUMENT_TABLE_CHAIN, """
 SELECT 'category1' AS target, count(DISTINCT category1) AS n_classes FROM rows
 UNION ALL
 SELECT 'category2' AS target, count(DISTINCT category2) AS n_classes FROM rows""")
+
+LABEL_COVERAGE_BY_AREA_SQL = with_ctes(DOCUMENT_CHAIN, """,
+matched AS (
+  SELECT DISTINCT d.entry_id FROM documents d JOIN record_labels l
+    ON l.document_name = d.name
+   AND '/' || replace(regexp_replace(l.location, '\\\\+$', ''), '\\', '/') = regexp_extract(d.path, '^(.*)/[^/]*$', 1)
+),
+areas AS (
+  SELECT entry_id,
+         list_filter(string_split(regexp_extract(path, '^(.*)/[^/]*$', 1), '/'), lambda x: x <> '')[2] AS area
+  FROM documents
+)
+SELECT a.area, count(*) AS n_documents, count(m.entry_id) AS n_labelled,
+       count(m.entry_id) / count(*) AS labelled_share
+FROM areas a LEFT JOIN matched m USING (entry_id)
+GROUP BY a.area""")
