@@ -96,16 +96,16 @@ def label_coverage_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per top-level area folder: current documents, those a sheet row names by name and
     folder, and their share; where records staff have the most labelling left to do.
 
-    The area is the second folder below the root ('/records/Finance/...' gives Finance);
-    documents directly in the root folder have a null area.
+    The area is the second non-empty part of the path ('/records/Finance/...' gives
+    Finance), as in the other per-area reports.
     """
-    from shelfmark.functions.paths import folder_parts
+    from shelfmark.functions.paths import area
 
     corpus = Corpus.of(spark, source_dir)
     docs = corpus.documents()
     matched = (label_ops.join_labels_by_location(docs, corpus.archive.record_labels)
                .select("entry_id").distinct().withColumn("labelled", F.lit(1)))
-    areas = docs.select("entry_id", F.try_element_at(folder_parts("path"), F.lit(2)).alias("area"))
+    areas = docs.select("entry_id", area("path").alias("area"))
     counts = areas.join(matched, "entry_id", "left").groupBy("area").agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum(F.coalesce(F.col("labelled"), F.lit(0))).cast("long").alias("n_labelled"))
@@ -271,7 +271,7 @@ matched AS (
 ),
 areas AS (
   SELECT entry_id,
-         list_filter(string_split(regexp_extract(path, '^(.*)/[^/]*$', 1), '/'), lambda x: x <> '')[2] AS area
+         list_filter(string_split(path, '/'), lambda x: x <> '')[2] AS area
   FROM documents
 )
 SELECT a.area, count(*) AS n_documents, count(m.entry_id) AS n_labelled,
