@@ -26,7 +26,9 @@ from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
 COUNTERS = 1 << 22
 CHUNK = 1 << 16
-FEW_LINES = 64
+FEW_LINES = 2000
+FIRST_HEADS = 64
+_ENTRY = [("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8")]
 BUCKET_ENTRIES = 4_000_000
 BROADCAST_ROWS = 2_000_000
 _U = np.uint64
@@ -118,16 +120,18 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
             place = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
             word = values[first[one][line] + place]
             df = common[(word % _U(COUNTERS)).astype(np.int64)]
-            order = np.lexsort((word, df, line))  # line stays grouped, so places hold
+            # Lines stay together and their words come rarest first; equal counts keep the order of the hashes.
+            rarity = np.log2(df).astype(np.float32).view(np.uint32).astype(np.uint64)
+            order = np.argsort(line.astype(np.uint64) << _U(32) | rarity, kind="stable")
             word, df = word[order], df[order]
             use = (place <= (n - -(-n * percent // 100))[line]) & (df > 1)
             word, df, line, place = word[use], df[use], line[use], place[use]
             rare = df <= FEW_LINES
-            record = np.zeros(int(rare.sum()), [("word", "u8"), ("node", "u8"), ("bits", "u8"), ("n", "u4"), ("place", "u4")])
-            for name, column in (("word", word[rare]), ("node", node[one][line[rare]]), ("bits", bits[line[rare]]),
+            record = np.zeros(int(rare.sum()), _ENTRY)
+            for name, column in (("word", word[rare] >> _U(32)), ("node", node[one][line[rare]]), ("bits", bits[line[rare]]),
                                  ("n", n[line[rare]]), ("place", place[rare])):
                 record[name] = column
-            bucket = (record["word"] % _U(buckets)).astype(np.int64)
+            bucket = ((word[rare] & _U(0xFFFFFFFF)) % _U(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, at = np.unique(bucket[order], return_index=True)
             blocks = [record[part].tobytes() for part in np.split(order, at[1:])] if len(found) else []
@@ -144,11 +148,9 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
 
 def _pairs_of_rare_words(entries: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b) of lines under one rare word; each such word has few lines."""
-    kind = [("word", "u8"), ("node", "u8"), ("bits", "u8"), ("n", "u4"), ("place", "u4")]
-
     def match(table: pa.Table) -> pa.Table:
-        e = np.frombuffer(b"".join(table.column("block").to_pylist()), kind)
-        e = e[np.lexsort((e["node"], e["word"]))]
+        e = np.frombuffer(b"".join(table.column("block").to_pylist()), _ENTRY)
+        e = e[np.lexsort((e["node"], e["n"], e["word"]))]
         word, node, bits = (np.ascontiguousarray(e[c]) for c in ("word", "node", "bits"))
         n, place = e["n"].astype(np.int64), e["place"].astype(np.int64)
         new = np.ones(len(e), bool)
@@ -157,14 +159,14 @@ def _pairs_of_rare_words(entries: DataFrame, percent: int) -> DataFrame:
         found, at, step = [np.zeros((0, 2), np.uint64)], np.arange(len(word)), 1
         while len(at):
             at = at[at + step < len(word)]
-            at = at[word[at] == word[at + step]]
+            at = at[(word[at] == word[at + step]) & (n[at + step] * percent <= n[at] * 100)]  # sizes ascend under a word
             to = at + step
             size = n[at] + n[to]
             least = -(-size * percent // (100 + percent))  # words that similar lines share
-            fits = (np.minimum(n[at], n[to]) * 100 >= np.maximum(n[at], n[to]) * percent)
-            fits &= np.minimum(n[at] - place[at], n[to] - place[to]) + np.minimum(place[at], place[to]) >= least
-            fits &= np.bitwise_count(bits[at] ^ bits[to]) <= size - 2 * least
-            found.append(np.stack([node[at[fits]], node[to[fits]]], axis=1))
+            fits = np.bitwise_count(bits[at] ^ bits[to]) <= size - 2 * least
+            a, b, least = at[fits], to[fits], least[fits]
+            fits = np.minimum(n[a] - place[a], n[b] - place[b]) + np.minimum(place[a], place[b]) >= least
+            found.append(np.stack([node[a[fits]], node[b[fits]]], axis=1))
             step += 1
         pairs = np.unique(np.sort(np.concatenate(found).view(np.int64), axis=1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -213,7 +215,7 @@ def _matches_of_frequent_words(entries: DataFrame, sets: _WordSets, percent: int
     several = rows.groupBy("word").count().where("count > 1").select("word")
     left = store(rows.join(several, "word").join(sets.lines.select("node", "first"), "node")
                  .select("word", "node", "n", "bits", "first").withColumn("done", F.lit(False)))
-    matched, at_once = None, FEW_LINES
+    matched, at_once = None, FIRST_HEADS
     while not left.isEmpty():
         heads = store(top_k_per_group(left, ["word"], ["first"], at_once, salt_col="node")
                       .select("word", *[F.col(c).alias(f"h_{c}") for c in ("node", "n", "bits", "first")]))
@@ -266,7 +268,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     split = F.split("text", "\n")
     removed_lines = F.coalesce("removed", F.array().cast("array<long>"))
     kept = F.filter(F.col("split"), lambda _, i: ~F.array_contains("removed_lines", i.cast("long")))
-    return (docs.join(removed, "id", "left").withColumn("split", split).withColumn("removed_lines", removed_lines)
+    return (docs.join(bounded_broadcast(store(removed), BROADCAST_ROWS), "id", "left").withColumn("split", split).withColumn("removed_lines", removed_lines)
             .select(F.col("id").alias(id_col),
                     F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.greatest(F.size("split"), F.lit(0)).cast("long").alias("n_lines"), "removed_lines"))
