@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import read_table, store
+from shelfmark.llm.wordhash import text_slices
 from shelfmark.operators.common import bounded_broadcast
 
 PART_DIGESTS = 250_000
@@ -121,7 +122,7 @@ class CuckooIndex:
 def text_digests(docs: DataFrame) -> DataFrame:
     """(id, text_sha256) of texts with A-Z lower-cased; null counts as empty."""
     def digest(batches):
-        for b in batches:
+        for b in text_slices(batches):
             texts = b.column("text").fill_null("").cast(pa.binary())
             found = [hashlib.sha256(t.as_py().lower()).hexdigest() for t in texts]  # bytes.lower changes A-Z only
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(found, pa.string())], ["id", "text_sha256"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import read_table
-from shelfmark.llm.wordhash import shingle_sets
+from shelfmark.llm.wordhash import shingle_sets, text_slices
 
 DIGITS = 9
 PART_ROWS = 5_000
@@ -69,7 +69,7 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 def fingerprint_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.25) -> DataFrame:
     """(id, fingerprint) of every text; null counts as empty and has an empty fingerprint."""
     def run(batches):
-        for b in batches:
+        for b in text_slices(batches):
             yield pa.RecordBatch.from_arrays([b.column("id"), as_text(sketches(b.column("text"), share))],
                                              ["id", "fingerprint"])
 
@@ -112,10 +112,8 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               "near_edited double, near_next double, contained_in_edited double")
 
     def rows(batches):
-        for b in batches:
-            for i in range(0, b.num_rows, 1000):
-                part = b.slice(i, 1000)
-                yield list(zip(*(part.column(c).to_pylist() for c in ("part", "guest", "id", "text"))))
+        for b in text_slices(batches):
+            yield list(zip(*(b.column(c).to_pylist() for c in ("part", "guest", "id", "text"))))
 
     def run(batches):
         last: list[tuple] = []

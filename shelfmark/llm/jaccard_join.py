@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import connected_components, read_table, store
-from shelfmark.llm.wordhash import mix, row_sums, shingle_sets
+from shelfmark.llm.wordhash import mix, row_sums, shingle_sets, text_slices
 from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
-BUCKET_HASHES = 4_000_000
+BUCKET_HASHES = 1_000_000
 BROADCAST_ROWS = 2_000_000
 LARGEST_SMALL_SET = 200
 
@@ -45,7 +45,7 @@ def _missing(n, percent: int):
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """(id, n, node, check): set size and two order-free digests of each text's shingle set."""
     def digest(batches):
-        for b in batches:
+        for b in text_slices(batches):
             values, first = shingle_sets(b.column("text"), words)
             yield pa.RecordBatch.from_pydict({
                 "id": b.column("id"), "n": np.diff(first), "node": row_sums(mix(values), first).view(np.int64),
@@ -62,7 +62,7 @@ def _shared_hashes(docs: DataFrame, words: int, percent: int, buckets: int) -> D
     frequent hash sends few entries to its bucket.
     """
     def post(batches):
-        for b in batches:
+        for b in text_slices(batches):
             values, first = shingle_sets(b.column("text"), words)
             n = np.diff(first)
             node = row_sums(mix(values), first)
@@ -123,13 +123,10 @@ def _shared_hashes(docs: DataFrame, words: int, percent: int, buckets: int) -> D
 def _explicit_sets(docs: DataFrame, words: int) -> DataFrame:
     """(id, n, shingles): the whole shingle sets, for the texts that may have partners."""
     def sets(batches):
-        for b in batches:
-            for i in range(0, b.num_rows, 500):
-                part = b.slice(i, 500)
-                values, first = shingle_sets(part.column("text"), words)
-                lists = pa.LargeListArray.from_arrays(first, values.view(np.int64)).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), lists],
-                                                 ["id", "n", "shingles"])
+        for b in text_slices(batches):
+            values, first = shingle_sets(b.column("text"), words)
+            lists = pa.LargeListArray.from_arrays(first, values.view(np.int64)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(np.diff(first)), lists], ["id", "n", "shingles"])
 
     return docs.mapInArrow(sets, "id long, n long, shingles array<long>")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import read_table, store
-from shelfmark.llm.wordhash import hash_words, mix, text_bytes
+from shelfmark.llm.wordhash import hash_words, mix, text_bytes, text_slices
 
 _U = np.uint64
 _NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
@@ -66,6 +66,11 @@ def _contexts(points: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
+def _previous(hashes: np.ndarray) -> np.ndarray:
+    """Each position's value of the position before it."""
+    return np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])
+
+
 @dataclass
 class LanguageModels:
     """Sorted n-gram hashes with one log2 probability (or back-off weight) per language."""
@@ -85,7 +90,7 @@ class LanguageModels:
     def letter_scores(self, points: np.ndarray) -> np.ndarray:
         """log2 probability of each character in each language: the longest known n-gram decides."""
         own = _contexts(points, self.order)
-        before = [np.concatenate([[0], c[:-1]]).astype(np.uint64) for c in own]
+        before = [_previous(c) for c in own]
         starts = np.concatenate([[True], points[:-1] == _MARK])
         mark = _contexts(np.array([_MARK], np.uint64), self.order)
         total = np.full((len(points), len(self.languages)), self.floor)
@@ -122,7 +127,7 @@ class LanguageModels:
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     """(lang, n, gram, history, shorter, times): character n-gram counts of all texts of a language."""
     def count(batches):
-        for b in batches:
+        for b in text_slices(batches):
             langs = np.array(b.column("lang").to_pylist(), object)
             for lang in sorted(set(langs)):
                 points, _, word, times = _distinct_words(b.column("text").filter(pa.array(langs == lang)))
@@ -138,7 +143,7 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
                 mark = _contexts(np.array([_MARK], np.uint64), order)
                 # The n-gram without its first character ends at the same place and is one shorter.
                 for n in range(order):
-                    history = (np.where(starts, mark[n - 1], np.concatenate([[0], own[n - 1][:-1]]).astype(np.uint64))
+                    history = (np.where(starts, mark[n - 1], _previous(own[n - 1]))
                                if n else np.zeros(len(points), np.uint64))
                     grams, at, inverse = np.unique(own[n], return_index=True, return_inverse=True)
                     t = np.bincount(inverse, weight, len(grams)).astype(np.int64)
@@ -210,7 +215,8 @@ def train(labelled: DataFrame, order: int = 4, discount: float = 0.75, texts_per
 
     At most about ``texts_per_language`` texts of each language are read, chosen by a hash of their
     id, so that the models stay small whatever the corpus.  The rejection limit of a language is
-    ``slack`` times the bits a letter below which 99 of 100 of its training texts of some length lie.
+    ``slack`` times the bits a letter below which 99 of 100 of its training texts of some length lie,
+    and one bit more, so that short texts in unusual words are kept.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().collect()
@@ -228,7 +234,7 @@ def train(labelled: DataFrame, order: int = 4, discount: float = 0.75, texts_per
     models = LanguageModels(languages, order, grams, scores, backoff, np.full(len(languages), np.inf), floor)
 
     def measure(batches):
-        for b in batches:
+        for b in text_slices(batches):
             bits, _, letters = models.identify(b.column("text"))
             at = np.array([languages.index(x) if x in languages else 0 for x in b.column("lang").to_pylist()], int)
             yield pa.RecordBatch.from_pydict({"lang": b.column("lang"), "bits": bits[np.arange(len(at)), at],
@@ -236,7 +242,7 @@ def train(labelled: DataFrame, order: int = 4, discount: float = 0.75, texts_per
 
     usual = dict(sample.mapInArrow(measure, "lang string, bits double, letters double").where("letters >= 100")
                  .groupBy("lang").agg(F.percentile_approx("bits", 0.99)).collect())
-    models.limits = np.array([usual.get(x, np.inf) * slack for x in languages])
+    models.limits = np.array([usual.get(x, np.inf) * slack + 1 for x in languages])
     return models
 
 
@@ -255,24 +261,20 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, id_col: st
 
     def predict(batches):
         own = sent.value
-        for b in batches:
-            for i in range(0, b.num_rows, 2000):
-                part = b.slice(i, 2000)
-                if own is None:
-                    none = part.num_rows
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id"), pa.array(["und"] * none), pa.array(np.zeros(none)),
-                         pa.array(np.zeros(none)), pa.array([True] * none)],
-                        ["id", "lang_pred", "score", "bits_per_letter", "rejected"])
-                    continue
-                bits, belief, letters = own.identify(part.column("text"))
-                best = bits.argmin(axis=1)
+        for b in text_slices(batches):
+            if own is None:
+                names, score, bits = ["und"] * b.num_rows, np.zeros(b.num_rows), np.zeros(b.num_rows)
+                rejected = np.ones(b.num_rows, bool)
+            else:
+                every, belief, letters = own.identify(b.column("text"))
+                best = every.argmin(axis=1)
                 at, some = np.arange(len(best)), letters > 0
                 names = np.where(some, np.array(own.languages, object)[best], "und")
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(names, pa.string()), pa.array(np.where(some, belief[at, best], 0.0)),
-                     pa.array(bits[at, best]), pa.array(~some | (bits[at, best] > own.limits[best]))],
-                    ["id", "lang_pred", "score", "bits_per_letter", "rejected"])
+                score, bits = np.where(some, belief[at, best], 0.0), every[at, best]
+                rejected = ~some | (bits > own.limits[best])
+            yield pa.RecordBatch.from_arrays(
+                [b.column("id"), pa.array(names, pa.string()), pa.array(score), pa.array(bits), pa.array(rejected)],
+                ["id", "lang_pred", "score", "bits_per_letter", "rejected"])
 
     return docs.mapInArrow(predict, schema).withColumnRenamed("id", id_col)
 

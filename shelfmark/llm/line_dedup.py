@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import read_table, store
-from shelfmark.llm.wordhash import distinct_per_row, hash_words, mix, row_sums, text_bytes
+from shelfmark.llm.wordhash import distinct_per_row, hash_words, mix, row_sums, text_bytes, text_slices
 from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
 COUNTERS = 1 << 22
@@ -29,7 +29,7 @@ CHUNK = 1 << 16
 FEW_LINES = 2000
 FIRST_HEADS = 64
 _ENTRY = [("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8")]
-BUCKET_ENTRIES = 4_000_000
+BUCKET_ENTRIES = 1_000_000
 BROADCAST_ROWS = 2_000_000
 _U = np.uint64
 
@@ -57,7 +57,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
     """
     def scan(batches):
         total = np.zeros(COUNTERS, np.int64)
-        for b in batches:
+        for b in text_slices(batches):
             row, number, values, first = _line_sets(b.column("text"))
             n = np.diff(first)
             node = row_sums(mix(values), first)
@@ -110,7 +110,7 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
 
     def post(batches):
         common = counts.value
-        for b in batches:
+        for b in text_slices(batches):
             _, _, values, first = _line_sets(b.column("text"))
             node = row_sums(mix(values), first)
             one = np.unique(node, return_index=True)[1]
@@ -182,7 +182,7 @@ class _WordSets:
 
     def _sets(self, nodes: DataFrame) -> DataFrame:
         def pick(batches):
-            for b in batches:
+            for b in text_slices(batches):
                 _, number, values, first = _line_sets(b.column("text"))
                 begin = np.append(np.flatnonzero(number == 0), len(number))
                 wanted = b.column("wanted").to_pylist()

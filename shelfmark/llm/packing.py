@@ -5,8 +5,8 @@ room, a new sequence is opened with the permitted length that costs least per to
 expected to hold.  At the end each sequence shrinks to the shortest permitted length that holds
 its contents.
 
-Every Arrow batch of documents is packed on its own where it is read, so texts are never
-shuffled and memory stays bounded by the batch; only the last few sequences of a batch have
+Every few megabytes of documents is packed together where they are read, so texts are never
+shuffled and memory stays bounded; only the last few sequences of each such slice have
 gaps worth mentioning.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.tables import read_table
-from shelfmark.llm.wordhash import hash_words, text_bytes
+from shelfmark.llm.wordhash import hash_words, text_bytes, text_slices
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, id_col: st
 
     def run(batches):
         sequences = TaskContext.get().partitionId() << 33
-        for b in batches:
+        for b in text_slices(batches):
             raw, bounds = text_bytes(b.column("text"))
             _, begin, first = hash_words(raw, bounds)
             words = np.diff(first)

@@ -9,10 +9,14 @@ the working memory per text stays close to eight bytes a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -56,6 +60,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about SLICE_BYTES of text, one row at least, to bound working memory."""
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < b.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), at + 1)
+            yield b.slice(at, to - at)
+            at = to
+
+
 def hash_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, their byte positions, and each row's first word.
 
