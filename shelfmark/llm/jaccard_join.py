@@ -32,7 +32,7 @@ from shelfmark.llm.tables import connected_components, read_table, store
 from shelfmark.llm.wordhash import mix, row_sums, shingle_sets, text_slices
 from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
-BUCKET_HASHES = 1_000_000
+BUCKET_HASHES = 2_000_000
 BROADCAST_ROWS = 2_000_000
 LARGEST_SMALL_SET = 200
 
@@ -185,8 +185,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """Links that connect every two sets which any links connect; None if there are none."""
-    several = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    open_keys = store(keys.join(several.select("key"), "key").withColumn("component", F.col("id")))
+    members = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("times"),
+                                      F.bit_xor(F.xxhash64("id", "small")).alias("digest")).where("low < high")
+    # Neighbouring shingles of a shared passage have the same members; one key stands for all of them.
+    needed = members.groupBy("low", "high", "times", "digest").agg(F.min("key").alias("key"))
+    open_keys = store(keys.join(needed, "key", "left_semi").withColumn("component", F.col("id")))
     links, at_once = None, 1
     while not open_keys.isEmpty():
         heads = top_k_per_group(open_keys, ["key"], [F.desc("typical"), "id"], at_once, salt_col="id")
@@ -203,7 +206,7 @@ def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
                 .drop("component").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
         apart = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_keys = store(left.join(apart.select("key"), "key").select(*open_keys.columns))
+        open_keys = store(left.join(apart, "key", "left_semi").select(*open_keys.columns))
         at_once *= 4
     return links
 
