@@ -15,12 +15,11 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    start = i
+    while i > 0 and word[i] == "y":
+        i -= 1
+    # Each y in a row is the opposite of the letter before it; at the start of a word it is a consonant.
+    return (word[i] not in _VOWELS) == ((start - i) % 2 == 0)
 
 
 def _measure(stem: str) -> int:

@@ -115,13 +115,14 @@ def fit_folder_pipeline(train_docs: DataFrame, folders: DataFrame, weighting: st
     """
     if weighting == "counts":
         return Pipeline(stages=[]).fit(train_docs.limit(0))
-    per_folder = train_docs.groupBy("parent_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    per_folder = (train_docs.groupBy(F.col("parent_id").alias("_folder_id"))
+                  .agg(F.count(F.lit(1)).alias("n_docs")))
     n_docs = train_docs.count()
     if "sibling_tf" in folders.columns:
         counts = vector_entries(folders, "sibling_tf", "bucket", "count", keep=["parent_id"])
     else:
         counts = folder_bucket_counts(folders)
-    entries = counts.join(per_folder, "parent_id")
+    entries = counts.join(per_folder, F.col("parent_id").eqNullSafe(F.col("_folder_id"))).drop("_folder_id")
     idf_rows = bucket_idf(entries, n_docs, MIN_DOC_FREQ, weight_col="n_docs").collect()
     scaling = ElementwiseProduct(scalingVec=Vectors.dense(idf_vector(idf_rows, NUM_BUCKETS)),
                                  inputCol="sibling_tf", outputCol="sibling_tfidf")

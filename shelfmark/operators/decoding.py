@@ -101,7 +101,7 @@ def extract_text(files: DataFrame, decoders: dict[str, Decoder] | None = None) -
                     try:
                         text = decode(bytes(content))
                     except Exception as exc:  # a corrupt file becomes an error row
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                 methods.append(method)
                 texts.append(text)
                 errors.append(error)

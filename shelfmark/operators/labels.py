@@ -73,9 +73,10 @@ def upsert_current_labels(current: DataFrame | None, merged: DataFrame) -> DataF
     """
     if current is None:
         return merged
-    both = current.unionByName(merged)
+    both = current.withColumn("_new", F.lit(0)).unionByName(merged.withColumn("_new", F.lit(1)))
+    # Of the same sheet row the newly merged one counts, as its n_rows covers rows that came late.
     latest = F.max_by(F.struct("sheet_row", "category1", "category2", "category3", "entered_at", "n_rows"),
-                      F.struct("entered_at", "sheet_row"))
+                      F.struct("entered_at", "sheet_row", "_new"))
     return (both.groupBy(*LABEL_KEY).agg(latest.alias("r"))
             .select("document_name", "location", "r.sheet_row", "r.category1", "r.category2", "r.category3",
                     "r.entered_at", "r.n_rows"))

@@ -129,17 +129,16 @@ def folder_statistics(snapshot: DataFrame) -> DataFrame:
         F.coalesce("n_unknown_size", F.lit(0)).cast("long").alias("n_unknown_size"))
 
 
-def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame, str], DataFrame],
-                          max_depth: int | None = None) -> DataFrame:
+def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Per current folder: files, folders and bytes of its whole subtree, and its depth.
 
     The subtree of folder A holds exactly the direct children of A and of every folder
     below A.  So each folder's direct totals are computed once (one aggregation over all
     entries) and then carried up the folder tree, one parent link per round; only folders
     move between rounds, never files.  ``materialize(df, name)`` writes each round's
-    frontier to shared storage, which bounds the plan's lineage.  Rounds stop when every
-    folder's chain has ended, or after ``max_depth`` links (guarding against cycles,
-    whose folders get a null depth).
+    frontier to shared storage, which bounds the plan's lineage.  A chain ends at the root, or
+    where it would meet a folder it has passed; so each entry counts once even if parent links
+    form a cycle, whose folders get a null depth.
     """
     nodes = snapshot.select("entry_id", "parent_id", "is_folder", "size_bytes")
     direct = nodes.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("owner")).agg(
@@ -148,8 +147,6 @@ def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame,
         F.sum("size_bytes").alias("d_bytes"))
     folders = snapshot.where(F.col("is_folder")).select("entry_id", F.col("parent_id").alias("folder_parent"),
                                                         "path")
-    n_folders = folders.count()
-    limit = max_depth if max_depth is not None else n_folders + 1
     links = nodes.select(F.col("entry_id").alias("next_id"), F.col("parent_id").alias("next_parent"))
 
     start = (folders.join(direct, F.col("entry_id") == F.col("owner"), "left")
@@ -157,6 +154,7 @@ def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame,
                      F.col("entry_id").alias("anc"),
                      F.col("folder_parent").alias("anc_parent"),
                      F.lit(0).alias("dist"),
+                     F.array("entry_id").alias("passed"),
                      F.coalesce("d_files", F.lit(0)).alias("d_files"),
                      F.coalesce("d_folders", F.lit(0)).alias("d_folders"),
                      F.coalesce("d_bytes", F.lit(0)).alias("d_bytes")))
@@ -172,11 +170,13 @@ def folder_subtree_totals(snapshot: DataFrame, materialize: Callable[[DataFrame,
                       .select("folder_id", F.col("dist").alias("depth")))
         step = (frontier.where(F.col("anc_parent").isNotNull())
                 .join(links, F.col("anc_parent") == F.col("next_id"), "inner")
+                .where(~F.array_contains("passed", F.col("next_id")))
                 .select("folder_id", F.col("next_id").alias("anc"), F.col("next_parent").alias("anc_parent"),
-                        (F.col("dist") + 1).alias("dist"), "d_files", "d_folders", "d_bytes"))
+                        (F.col("dist") + 1).alias("dist"),
+                        F.array_append("passed", F.col("next_id")).alias("passed"), "d_files", "d_folders", "d_bytes"))
         rounds += 1
         frontier = materialize(step, f"subtree_round_{rounds}")
-        if rounds >= limit or frontier.isEmpty():
+        if frontier.isEmpty():
             break
 
     totals = contributions[0]

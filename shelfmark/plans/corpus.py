@@ -1,8 +1,8 @@
 """Derived tables of one archive, built once and stored in the shared workspace.
 
 The current-files table, the document table, the routed text and the token tables feed
-many jobs.  Each is written once per application and source folder under the session's
-checkpoint folder and read back from there, which cuts lineage and lets a lost executor's
+many jobs.  Each is written once per application and state of the source files under the
+session's checkpoint folder and read back from there, which cuts lineage and lets a lost executor's
 work be recomputed from stored tables rather than from the raw crawls.
 """
 
@@ -15,10 +15,10 @@ from shelfmark.functions.text import clean_tokens, normalize_tokens, remove_stop
 from shelfmark.operators import documents as doc_ops
 from shelfmark.operators import listing as listing_ops
 from shelfmark.operators.labels import MISSING
-from shelfmark.session import cached_table, workspace, write_table
+from shelfmark.session import cached_table, source_state, workspace, write_table
 from shelfmark.sources.tables import Archive
 
-_CORPORA: dict[tuple[str, str], "Corpus"] = {}
+_CORPORA: dict[tuple[str, str, str], "Corpus"] = {}
 
 
 class Corpus:
@@ -29,11 +29,11 @@ class Corpus:
         self.source_dir = source_dir
         self.replacement = replacement
         self.archive = Archive(spark, source_dir)
-        self.root = workspace(spark, source_dir)
+        self.root = f"{workspace(spark, source_dir)}/{source_state(spark, source_dir)}"
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "Corpus":
-        key = (spark.sparkContext.applicationId, source_dir)
+        key = (spark.sparkContext.applicationId, source_dir, source_state(spark, source_dir))
         if key not in _CORPORA:
             _CORPORA[key] = cls(spark, source_dir)
         return _CORPORA[key]

@@ -194,8 +194,9 @@ def hierarchy_view(spark: SparkSession, source_dir: str) -> DataFrame:
     corpus = Corpus.of(spark, source_dir)
     docs = corpus.document_table()
     # Block B covers the folders holding documents, as the folder_siblings table does.
-    doc_folders = docs.select("parent_id").distinct()
-    folders = doc_ops.folder_names(corpus.current_files()).join(doc_folders, "parent_id", "left_semi")
+    doc_folders = docs.select(F.col("parent_id").alias("_doc_folder")).distinct()
+    folders = doc_ops.folder_names(corpus.current_files()).join(
+        doc_folders, F.col("parent_id").eqNullSafe(F.col("_doc_folder")), "left_semi")
     featurizer = fit_featurizer("hierarchy", docs, folders)
     named = featurizer.doc_model.transform(V.prepare("hierarchy", docs))
     name_col = "name_tfidf" if "name_tfidf" in named.columns else "name_tf"

@@ -68,6 +68,20 @@ def workspace(spark: SparkSession, source_dir: str) -> str:
     return _WORKSPACES[key]
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Short digest of the tables in a source folder: names, sizes, file counts and last changes.
+
+    It changes when a table gains, loses or replaces files, so results stored under it are never stale.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(folder):
+        content = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), status.getModificationTime(), content.getLength(), content.getFileCount()))
+    return hashlib.sha1(repr(sorted(tables)).encode()).hexdigest()[:10]
+
+
 def new_folder(spark: SparkSession, source_dir: str, name: str) -> str:
     """A fresh, unique folder below the workspace, for one run of a job."""
     return f"{workspace(spark, source_dir)}/{name}-{uuid.uuid4().hex[:8]}"
