@@ -77,14 +77,14 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     nearest = (_latest_before(quotes, originals).groupBy("id").agg(F.min(F.struct("level", "parent")).alias("link"))
                .select("id", "link.level", "link.parent"))
     found = store(parts.join(nearest, "id", "left").select("id", "own", "level", "parent"))
-    # Each pass doubles the number of replies that a message has followed back.
-    trail = store(found.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth")))
-    while True:
-        onward = trail.select(F.col("id").alias("top"), F.col("top").alias("above"), F.col("depth").alias("more"))
-        trail = store(trail.join(onward, "top").select("id", F.col("above").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        if trail.where("more > 0").isEmpty():
-            break
-        trail = trail.drop("more")
+    # Each pass doubles the number of replies that a message has followed back; those at their beginning rest.
+    trail = store(found.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth"),
+                               F.col("parent").isNotNull().alias("open")))
+    while not trail.where("open").isEmpty():
+        onward = trail.select(F.col("id").alias("top"), F.col("top").alias("above"), F.col("depth").alias("more"), F.col("open").alias("further"))
+        moved = (trail.where("open").join(onward, "top")
+                 .select("id", F.col("above").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("further").alias("open")))
+        trail = store(trail.where("not open").unionByName(moved))
     return (found.join(trail, "id")
             .select(F.col("id").alias(id_col), F.col("top").alias("conversation_id"), F.col("parent").alias("parent_id"),
                     "depth", F.col("level").alias("quote_level"), F.col("own").alias("text")))
