@@ -28,7 +28,7 @@ COUNTERS = 1 << 22
 CHUNK = 1 << 16
 FEW_LINES = 2000
 FIRST_HEADS = 64
-_ENTRY = [("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8")]
+_ENTRY = np.dtype([("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8"), ("more_bits", "u8")])
 BUCKET_ENTRIES = 1_000_000
 BROADCAST_ROWS = 2_000_000
 _U = np.uint64
@@ -98,16 +98,38 @@ def _word_counts(table: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _bitmaps(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """64 bits per line, each the parity of the number of words that fall on it."""
-    total = np.concatenate([[_U(0)], np.bitwise_xor.accumulate(_U(1) << (values >> _U(58)))]) if len(values) else np.zeros(1, np.uint64)
-    return total[first[1:]] ^ total[first[:-1]]
+def _bitmaps(values: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """128 bits per line in two halves, each bit the parity of the number of words that fall on it."""
+    halves = []
+    for half in (_U(0), _U(1)):
+        bit = np.where((values >> _U(57)) & _U(1) == half, _U(1) << (values >> _U(58)), _U(0))
+        total = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bit)])
+        halves.append(total[first[1:]] ^ total[first[:-1]])
+    return halves
+
+
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries as bytes, one field after the other, which compresses better than whole entries."""
+    return b"".join(entries[field].tobytes() for field in _ENTRY.names)
+
+
+def _unpacked(blocks: list[bytes]) -> np.ndarray:
+    out = np.zeros(sum(map(len, blocks)) // _ENTRY.itemsize, _ENTRY)
+    begin = 0
+    for block in blocks:
+        n, at = len(block) // _ENTRY.itemsize, 0
+        for field in _ENTRY.names:
+            out[field][begin:begin + n] = np.frombuffer(block, _ENTRY[field], n, at)
+            at += n * _ENTRY[field].itemsize
+        begin += n
+    return out
 
 
 def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
-    """Each distinct line of a batch under its rarest words, in blocks (rare words) or rows (frequent ones)."""
-    names = ["bucket", "block", "word", "node", "n", "place", "bits"]
+    """(bucket, rare, frequent): packed entries of each batch's distinct lines under their rarest words.
 
+    Rare words have a bucket each; entries of frequent ones are spread by line.
+    """
     def post(batches):
         common = counts.value
         for b in text_slices(batches):
@@ -115,7 +137,6 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
             node = row_sums(mix(values), first)
             one = np.unique(node, return_index=True)[1]
             n = np.diff(first)[one]
-            bits = _bitmaps(values, first)[one]
             line = np.repeat(np.arange(len(one)), n)
             place = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
             word = values[first[one][line] + place]
@@ -126,36 +147,35 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
             word, df = word[order], df[order]
             use = (place <= (n - -(-n * percent // 100))[line]) & (df > 1)
             word, df, line, place = word[use], df[use], line[use], place[use]
+            entries = np.zeros(len(word), _ENTRY)
+            bits, more_bits = _bitmaps(values, first)
+            for name, column in (("word", word >> _U(32)), ("n", n[line]), ("place", place), ("node", node[one][line]),
+                                 ("bits", bits[one][line]), ("more_bits", more_bits[one][line])):
+                entries[name] = column
             rare = df <= FEW_LINES
-            record = np.zeros(int(rare.sum()), _ENTRY)
-            for name, column in (("word", word[rare] >> _U(32)), ("node", node[one][line[rare]]), ("bits", bits[line[rare]]),
-                                 ("n", n[line[rare]]), ("place", place[rare])):
-                record[name] = column
-            bucket = ((word[rare] & _U(0xFFFFFFFF)) % _U(buckets)).astype(np.int64)
+            bucket = (np.where(rare, word & _U(0xFFFFFFFF), entries["node"]) % _U(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, at = np.unique(bucket[order], return_index=True)
-            blocks = [record[part].tobytes() for part in np.split(order, at[1:])] if len(found) else []
-            no = pa.nulls(len(found), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blocks, pa.binary()), no, no, no, no, no], names)
-            line, word, place = line[~rare], word[~rare], place[~rare]
-            no = pa.nulls(len(line), pa.int64())
+            parts = np.split(order, at[1:]) if len(found) else []
             yield pa.RecordBatch.from_arrays(
-                [no, pa.nulls(len(line), pa.binary()), pa.array(word.view(np.int64)), pa.array(node[one][line].view(np.int64)),
-                 pa.array(n[line]), pa.array(place), pa.array(bits[line].view(np.int64))], names)
+                [pa.array(found), *(pa.array([_packed(entries[part[kind[part]]]) for part in parts], pa.binary()) for kind in (rare, ~rare))],
+                ["bucket", "rare", "frequent"])
+
+    return docs.mapInArrow(post, "bucket long, rare binary, frequent binary")
 
-    return docs.mapInArrow(post, "bucket long, block binary, word long, node long, n long, place long, bits long")
 
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of lines under one rare word, and the entries (word, node, n, bits, more_bits) of frequent words."""
+    frequent = ["word", "node", "n", "bits", "more_bits"]
 
-def _pairs_of_rare_words(entries: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of lines under one rare word; each such word has few lines."""
     def match(table: pa.Table) -> pa.Table:
-        e = np.frombuffer(b"".join(table.column("block").to_pylist()), _ENTRY)
+        e = _unpacked(table.column("rare").to_pylist())
         e = e[np.lexsort((e["node"], e["n"], e["word"]))]
-        word, node, bits = (np.ascontiguousarray(e[c]) for c in ("word", "node", "bits"))
+        word, node, bits, more_bits = (np.ascontiguousarray(e[c]) for c in ("word", "node", "bits", "more_bits"))
         n, place = e["n"].astype(np.int64), e["place"].astype(np.int64)
         new = np.ones(len(e), bool)
         new[1:] = (word[1:] != word[:-1]) | (node[1:] != node[:-1])  # the same line from another batch
-        word, node, bits, n, place = word[new], node[new], bits[new], n[new], place[new]
+        word, node, bits, more_bits, n, place = (x[new] for x in (word, node, bits, more_bits, n, place))
         found, at, step = [np.zeros((0, 2), np.uint64)], np.arange(len(word)), 1
         while len(at):
             at = at[at + step < len(word)]
@@ -163,15 +183,20 @@ def _pairs_of_rare_words(entries: DataFrame, percent: int) -> DataFrame:
             to = at + step
             size = n[at] + n[to]
             least = -(-size * percent // (100 + percent))  # words that similar lines share
-            fits = np.bitwise_count(bits[at] ^ bits[to]) <= size - 2 * least
+            apart = np.bitwise_count(bits[at] ^ bits[to]).astype(np.int64) + np.bitwise_count(more_bits[at] ^ more_bits[to])
+            fits = apart <= size - 2 * least
             a, b, least = at[fits], to[fits], least[fits]
             fits = np.minimum(n[a] - place[a], n[b] - place[b]) + np.minimum(place[a], place[b]) >= least
             found.append(np.stack([node[a[fits]], node[b[fits]]], axis=1))
             step += 1
         pairs = np.unique(np.sort(np.concatenate(found).view(np.int64), axis=1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        others = _unpacked(table.column("frequent").to_pylist())
+        no_pair, no_entry = pa.nulls(len(others), pa.int64()), pa.nulls(len(pairs), pa.int64())
+        columns = [pa.chunked_array([pa.array(pairs[:, k]), no_pair]) for k in (0, 1)]
+        columns += [pa.chunked_array([no_entry, pa.array(others[c].astype(np.uint64).view(np.int64))]) for c in frequent]
+        return pa.table(columns, names=["a", "b", *frequent])
 
-    return entries.where("bucket is not null").groupBy("bucket").applyInArrow(match, "a long, b long")
+    return entries.groupBy("bucket").applyInArrow(match, "a long, b long, word long, node long, n long, bits long, more_bits long")
 
 
 class _WordSets:
@@ -214,17 +239,18 @@ def _matches_of_frequent_words(entries: DataFrame, sets: _WordSets, percent: int
     rows = entries.where("word is not null").dropDuplicates(["word", "node"])
     several = rows.groupBy("word").count().where("count > 1").select("word")
     left = store(rows.join(several, "word").join(sets.lines.select("node", "first"), "node")
-                 .select("word", "node", "n", "bits", "first").withColumn("done", F.lit(False)))
+                 .select("word", "node", "n", "bits", "more_bits", "first").withColumn("done", F.lit(False)))
     matched, at_once = None, FIRST_HEADS
     while not left.isEmpty():
         heads = store(top_k_per_group(left, ["word"], ["first"], at_once, salt_col="node")
-                      .select("word", *[F.col(c).alias(f"h_{c}") for c in ("node", "n", "bits", "first")]))
+                      .select("word", *[F.col(c).alias(f"h_{c}") for c in ("node", "n", "bits", "more_bits", "first")]))
         size = F.col("n") + F.col("h_n")
         least = F.ceil(size * percent / (100 + percent))
+        apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"h_{c}"))) for c in ("bits", "more_bits"))
         pairs = store(left.where("not done").join(heads, "word")
                       .where((F.col("h_first") < F.col("first"))
                              & (F.least("n", "h_n") * 100 >= F.greatest("n", "h_n") * percent)
-                             & (F.bit_count(F.col("bits").bitwiseXOR(F.col("h_bits"))) <= size - 2 * least))
+                             & (apart <= size - 2 * least))
                       .select(F.least("node", "h_node").alias("a"), F.greatest("node", "h_node").alias("b")).distinct())
         found = sets.matches(pairs)
         matched = store(found if matched is None else matched.union(found).distinct())
@@ -255,10 +281,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                   F.first("n").alias("n")))
     expected = lines.agg(F.sum(F.col("n") * (100 - percent) / 100 + 1)).first()[0] or 0
     entries = _entries(docs, counts, percent, max(8, math.ceil(expected / BUCKET_ENTRIES)))
-    entries = store(entries.where("word is not null or length(block) > 0"))
+    candidates = store(_candidates(entries, percent))
     sets = _WordSets(docs, lines, percent)
-    matched = sets.matches(store(_pairs_of_rare_words(entries, percent).distinct()))
-    frequent = _matches_of_frequent_words(entries, sets, percent)
+    matched = sets.matches(store(candidates.where("a is not null").select("a", "b").distinct()))
+    frequent = _matches_of_frequent_words(candidates, sets, percent)
     matched = store(matched if frequent is None else matched.union(frequent).distinct())
     repeated = (lines.join(matched.withColumn("hit", F.lit(True)), "node", "left").where("hit or times > 1")
                 .select("node", "first", F.coalesce("hit", F.lit(False)).alias("hit")))
