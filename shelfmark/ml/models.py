@@ -182,10 +182,18 @@ def fit_featurizer(view: str, train_docs: DataFrame, folders: DataFrame | None =
     return Featurizer(view, doc_model, folder_model, weighting, stem)
 
 
+def in_fixed_order(rows: DataFrame, rows_per_part: int = 100_000) -> DataFrame:
+    """Training rows dealt and sorted by their keys, so that a seeded draw by position repeats."""
+    parts = max(8, -(-rows.count() // rows_per_part))
+    return rows.repartition(parts, "entry_id", "sheet_row").sortWithinPartitions("entry_id", "sheet_row")
+
+
 def fit_view_model(featurizer: Featurizer, featured_train: DataFrame, target: str, labels: list[str],
                    classifier_name: str = "logistic_regression", seed: int = 42, max_bins: int = 32) -> ViewModel:
     """Fit a classifier on training rows that already carry ``features`` and the target column."""
     indexed = label_indexer(labels, target).transform(featured_train)
+    if classifier_name == "random_forest":
+        indexed = in_fixed_order(indexed)
     estimator = make_classifier(classifier_name, seed, max_bins)
     model = estimator.fit(indexed)
     seen = None

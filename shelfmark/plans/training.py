@@ -61,6 +61,16 @@ def dictionaries(corpus: Corpus) -> dict[str, list[str]]:
     return out
 
 
+def node_dictionaries(corpus: Corpus) -> dict[str, list[str]]:
+    """Class names in the order of ``dictionaries``, followed by those that only labelled nodes have."""
+    table = corpus.stored("node_class_dictionary", lambda: class_dictionary(join_node_labels_table(corpus)))
+    out = {t: list(names) for t, names in dictionaries(corpus).items()}
+    for r in table.orderBy("target", "class_index").collect():
+        if r["label"] not in out[r["target"]]:
+            out[r["target"]].append(r["label"])
+    return out
+
+
 def model_path(corpus: Corpus, view: str, target: str, run: str = "ensemble") -> str:
     return corpus.path(f"models/{run}/{view}_{target}")
 
@@ -201,8 +211,7 @@ def train_hierarchy_classifier(spark: SparkSession, source_dir: str) -> DataFram
         nodes = join_node_labels_table(corpus).where(F.col("node_kind") == "File")
         rows = (nodes.withColumnRenamed("node_name", "filename")
                 .withColumn("split", split_column(F.col("entry_id"))))
-        labels = {t: [r["label"] for r in class_dictionary(nodes).where(F.col("target") == t)
-                      .orderBy("class_index").collect()] for t in TARGETS}
+        labels = node_dictionaries(corpus)
         folders = all_folder_names(corpus)
         train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
         featurizer = fit_featurizer("hierarchy", train_docs, folders)
