@@ -4,8 +4,8 @@ Files are read with Spark's ``binaryFile`` source, which lists folders in parall
 hands each file's bytes to one task; decoding runs in ``mapInPandas`` over Arrow batches.
 The decoder is chosen by the extension after the last '.' of the file name:
 
-* ``pdf``: OCR, which the caller supplies (``decoders["pdf"]``); without one the file
-  gives an error row.
+* ``pdf``: its text layer.  When that is missing, unreadable or looks like a scan's, OCR, which
+  the caller supplies (``decoders["ocr"]``); without one the file gives an error row.
 * ``docx``: the paragraphs of ``word/document.xml`` (standard library zip and XML).
 * anything else (``doc``): the bytes decoded as strict UTF-8.
 
@@ -17,6 +17,7 @@ the job.  Note that ``binaryFile`` skips files and folders whose names start wit
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
@@ -25,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfmark.functions.pdf import read_pdf_text
+
 # Extensions of document files and how their text is read.
 DOCUMENT_GLOB = "*.{pdf,docx,doc}"
 METHODS = {"pdf": "ocr", "docx": "docx"}
@@ -34,12 +37,7 @@ _WORD_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 
 Decoder = Callable[[bytes], str]
 
-EXTRACTED = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("method", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
+EXTRACTED = [T.StructField(name, T.StringType()) for name in ("method", "text", "error")]
 
 
 def scan_files(spark: SparkSession, root: str, glob: str = DOCUMENT_GLOB) -> DataFrame:
@@ -77,34 +75,45 @@ def file_method(path: str) -> str:
     return METHODS.get(ext, PLAIN)
 
 
-def extract_text(files: DataFrame, decoders: dict[str, Decoder] | None = None) -> DataFrame:
-    """(path, method, text, error) for every (path, content) row.
+def text_layer(data: bytes) -> str | None:
+    """The text layer of a pdf; None when it can't be read or looks like that of scanned pages."""
+    if not data.startswith(b"%PDF"):
+        raise ValueError("not a pdf file")
+    try:
+        text = read_pdf_text(data)
+    except Exception:  # OCR may still read a damaged file
+        return None
+    return text if len(text.split(" ")) >= 10 and re.search("[A-Za-z]", text) else None
+
+
+def extract_text(files: DataFrame, decoders: dict[str, Decoder] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (path alone by default), method, text and error for every row with path and content.
 
     ``decoders`` maps a method ('ocr', 'docx', 'plain') to a function from bytes to text,
     overriding the defaults; 'ocr' has no default.
     """
+    keep = keep or ["path"]
     chosen: dict[str, Decoder] = {"docx": read_docx, PLAIN: read_plain}
     chosen.update(decoders or {})
 
+    def read(path: str, content: bytes | None) -> tuple[str, str | None, str | None]:
+        method = file_method(path)
+        if content is None:
+            return method, None, "no content"
+        try:
+            if method == "ocr" and (text := text_layer(bytes(content))) is not None:
+                return "text_layer", text, None
+            if method not in chosen:
+                return method, None, f"no decoder for {method}"
+            return method, chosen[method](bytes(content)), None
+        except Exception as exc:  # a corrupt file becomes an error row
+            return method, None, f"{type(exc).__name__}: {exc}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            methods, texts, errors = [], [], []
-            for path, content in zip(batch["path"], batch["content"]):
-                method = file_method(path)
-                text = error = None
-                decode = chosen.get(method)
-                if decode is None:
-                    error = f"no decoder for {method}"
-                elif content is None:
-                    error = "no content"
-                else:
-                    try:
-                        text = decode(bytes(content))
-                    except Exception as exc:  # a corrupt file becomes an error row
-                        error = f"{type(exc).__name__}: {exc}"
-                methods.append(method)
-                texts.append(text)
-                errors.append(error)
-            yield pd.DataFrame({"path": batch["path"], "method": methods, "text": texts, "error": errors})
-
-    return files.select("path", "content").mapInPandas(run, EXTRACTED)
+            rows = [read(path, content) for path, content in zip(batch["path"], batch["content"])]
+            found = pd.DataFrame(rows, columns=[f.name for f in EXTRACTED], dtype=object)
+            yield pd.concat([batch[keep].reset_index(drop=True), found], axis=1)
+
+    needed = files.select(*dict.fromkeys([*keep, "path", "content"]))
+    return needed.mapInPandas(run, T.StructType([*files.select(*keep).schema.fields, *EXTRACTED]))

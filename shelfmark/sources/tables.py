@@ -58,6 +58,14 @@ PREDICT_REQUESTS = T.StructType([
     T.StructField("file_list", T.StringType()),
 ])
 
+DOCUMENT_FILES = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("parent_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 CATEGORY_CODES = T.StructType([
     T.StructField("code_id", T.IntegerType()),
     T.StructField("level", T.IntegerType()),
@@ -82,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "translations": TRANSLATIONS,
     "record_labels": RECORD_LABELS,
     "predict_requests": PREDICT_REQUESTS,
+    "document_files": DOCUMENT_FILES,
     "category_codes": CATEGORY_CODES,
     "term_vectors": TERM_VECTORS,
     "lemma_lexicon": LEMMA_LEXICON,
