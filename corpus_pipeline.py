@@ -37,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents drawn so that good, poor and toxic text come close to their target shares."""
+    """All documents that look good, and draws of the others that bring poor and toxic text close to their target shares."""
     domains = mixing.label_domains(read_table(spark, source_dir, "labels"))
-    return _without(docs, mixing.mix_documents(docs, domains).where("not kept"))
+    return _without(docs, mixing.mix_documents(docs, domains, whole="good").where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ aggregation over a narrow table; only one number per domain reaches the driver.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.tables import read_table, store
 
 TARGETS = {"good": 0.85, "poor": 0.10, "toxic": 0.05}
-FEATURES = 1 << 12
+FEATURES = 1 << 14
 STEPS_PER_TABLE = 8
 
 
@@ -28,10 +28,11 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    words = F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"\s+")
-    found = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts").transform(docs.withColumn("words", words))
-    found = Normalizer(inputCol="counts", outputCol="features").transform(found)
-    return found.withColumn("tokens", F.size("words").cast("long")).drop("words", "counts", "text")
+    """The words that a text has, without punctuation and however often: a few telling ones count in long texts too."""
+    text = F.lower(F.trim(F.coalesce("text", F.lit(""))))
+    found = docs.withColumn("words", F.split(text, r"[\s\p{P}]+")).withColumn("tokens", F.size(F.split(text, r"\s+")).cast("long"))
+    return (HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(found)
+            .drop("words", "text"))
 
 
 def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], train_rows: int = 20_000) -> DataFrame:
@@ -50,23 +51,27 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], tra
     classes = train.agg(F.max("label")).first()[0]
     if classes is None:
         return scored.select("doc_id", "tokens", F.array(*[F.lit(1.0 / len(names))] * len(names)).alias("p"))
-    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, standardization=False).fit(train)
+    model = LogisticRegression(family="multinomial", regParam=3e-3, elasticNetParam=1.0, maxIter=30).fit(train)
     p = vector_to_array("probability")
     missing = len(names) - 1 - int(classes)  # the last names may have no labelled row
     p = F.concat(p, F.array(*[F.lit(0.0)] * missing)) if missing else p
     return model.transform(scored).select("doc_id", "tokens", F.slice(p, 1, len(names)).alias("p"))
 
 
-def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 1e-3) -> DataFrame:
+def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 1e-3,
+              whole: str | None = None) -> DataFrame:
     """``posteriors`` with a nonnegative ``rate`` for each document.
 
     The domain that is scarcest against its target keeps all its tokens, and the others follow.  A
     step moves each rate against the relative surplus of the document's domains and projects it
     to zero where it would turn negative.  Steps end when totals match within ``close`` of the size.
+    Documents that are most likely in the domain ``whole`` are projected to a rate of 1 instead, so
+    none of them is thinned out; only the others then make up for a surplus.
     """
     names, total = list(targets), sum(targets.values())
     columns = [F.col("p")[k] for k in range(len(names))]
     table = posteriors.withColumn("rate", F.lit(1.0))
+    least = F.lit(0.0) if whole is None else F.when(columns[names.index(whole)] >= F.array_max("p"), 1.0).otherwise(0.0)
 
     def totals(rate) -> list[float]:
         return [x or 0.0 for x in table.agg(*[F.sum(F.col("tokens") * p * rate) for p in columns]).first()]
@@ -79,7 +84,7 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40,
     for step in range(1, steps + 1):
         surplus = [(h - size * w) / f if f else 0.0 for h, w, f in zip(have, wanted, full)]
         move = sum((p * s for p, s in zip(columns, surplus)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - move)
+        rate = F.greatest(least, rate - move)
         if step % STEPS_PER_TABLE == 0:
             table = store(table.withColumn("rate", rate))
             rate = F.col("rate")
@@ -90,16 +95,17 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40,
 
 
 def mix_documents(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS,
-                  train_rows: int = 20_000) -> DataFrame:
+                  train_rows: int = 20_000, whole: str | None = None) -> DataFrame:
     """One row per document: doc_id, ``tokens``, ``p`` by domain in the order of ``targets``, ``rate`` and ``kept``.
 
     ``domains``: (doc_id, domain) of the labelled documents.  ``rate`` is the weight a
     sampler gives the document; ``kept`` is one draw without repeats, by a hash of the id, in which
-    every document with a rate of at least 1 stays.  A null text counts as empty;
+    every document with a rate of at least 1 stays; with ``whole``, that is every document most likely
+    in this domain.  A null text counts as empty;
     rows that repeat an id are rated each for themselves.
     """
     posteriors = store(domain_posteriors(docs, domains, list(targets), train_rows))
-    rated = fit_rates(posteriors, targets)
+    rated = fit_rates(posteriors, targets, whole=whole)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("kept", draw < F.col("rate"))
 

@@ -95,6 +95,14 @@ def test_rates_reach_their_targets(spark):
     assert a / (a + b) == pytest.approx(0.8, abs=0.01) and least >= 0
 
 
+def test_mixing_keeps_every_document_of_a_whole_domain(spark):
+    rows = [(i, 10, [0.7, 0.3] if i % 2 else [0.1, 0.9]) for i in range(200)]
+    posteriors = spark.createDataFrame(rows, "doc_id long, tokens long, p array<double>")
+    rated = mixing.fit_rates(posteriors, {"a": 0.65, "b": 0.35}, whole="a").collect()
+    assert min(r["rate"] for r in rated if r["doc_id"] % 2) >= 1
+    assert max(r["rate"] for r in rated if r["doc_id"] % 2 == 0) < 0.5
+
+
 def test_mixing_separates_labelled_words(spark, empty):
     rows = [(i, f"shared words {'fine' if i % 2 else 'awful'} text {i}", "x") for i in range(200)] + [(200, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
