@@ -161,3 +161,16 @@ def test_conversations_from_quotes(spark):
     assert got == {1: (1, None, 0, "Shall we meet?"), 2: (1, 1, 1, "Yes, at noon."), 3: (1, 2, 2, "Fine."),
                    4: (4, None, 0, "Other news"), 5: (4, 4, 1, "Really?"), 6: (6, None, 0, ""), 7: (7, None, 0, "Hm"),
                    8: (8, None, 0, "Shall we meet?"), 9: (8, 8, 1, "Again?")}
+
+
+def test_conversations_from_partial_quotes(spark):
+    # Made-up mail: replies that quote a paragraph, a line, words with other line breaks, or pieces with comments between.
+    plan = "Hello all,\n\nthe meeting is on Monday at noon\nin the large room. Bring your papers.\n\nWho can take notes?"
+    rows = [(1, plan), (2, "Lunch is at noon. Who pays?"), (3, "> Who can take notes?\nI can."),
+            (4, "> is on Monday at\n> noon in the large\nFine."), (5, "> the meeting is on Monday at noon\nOk.\n> Bring your papers.\nAll?"),
+            (6, "> Hello all,\n> [...]\n> Who can take notes?\nNot me."), (7, "The meeting is on Monday at noon, they say."),
+            (8, "> the meeting is on Monday at noon\nWho says?"), (9, "> the meeting is on Monday at noon\n> in the large room.\nThanks."),
+            (10, "> > in the large room. Bring your papers.\n> All?\nYes."), (11, "> noon\nWhat?"), (12, "> the meeting is on Tuesday\nNo.")]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {
+        1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1, 7: None, 8: 7, 9: 1, 10: 5, 11: None, 12: None}
