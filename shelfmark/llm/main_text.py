@@ -6,6 +6,9 @@ words.  Neighbours in that order that agree in enough words are runs that the pa
 repeated run is boilerplate when it mostly stands outside marked articles; it is cut from all
 text that no article holds, and the page's own runs stay.  Text marked as an article stays whole:
 articles quote each other, and a notice may repeat a line of one.
+
+A host with very many pages is read in groups.  Its repeated runs are then counted by their hashes
+over the whole host, so that a page loses the same text whatever the size of its host.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tables import read_table
-from shelfmark.llm.wordhash import hash_words, text_bytes
+from shelfmark.llm.tables import read_table, store
+from shelfmark.llm.wordhash import hash_words, mix, text_bytes, text_slices
 from shelfmark.operators.common import bounded_broadcast
 
 RUN_WORDS = 8
@@ -135,8 +138,17 @@ def repeated_runs(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) ->
     return rank, whole & (low < high)[rank]
 
 
-def main_texts(pages: list[str], run: int = RUN_WORDS) -> list[str]:
-    """Main text of each page of one host: its own blocks, one a line, without repeated boilerplate."""
+def run_hashes(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where a run of ``run`` words of one page starts, and the hash of each run."""
+    starts = np.flatnonzero(page[run - 1:] == page[:max(len(page) - run + 1, 0)])
+    h = np.zeros(len(starts), np.uint64)
+    for i in range(run):
+        h = mix(h) + words[starts + i]
+    return starts, mix(h).view(np.int64)
+
+
+def _page_words(pages: list[str]):
+    """Blocks (page, text, place), the pages with an article, word hashes, each block's first word, and each word's page and whether an article holds it."""
     blocks = [(i, text, place) for i, page in enumerate(pages) for text, place in page_blocks(page)]
     marked = {i for i, _, place in blocks if place == 2}
     texts = pa.array([text for _, text, _ in blocks], pa.large_string())
@@ -144,11 +156,24 @@ def main_texts(pages: list[str], run: int = RUN_WORDS) -> list[str]:
     counts = np.diff(first)
     page = np.repeat(np.array([i for i, _, _ in blocks], np.int64), counts)
     inside = np.repeat(np.array([place == 2 for _, _, place in blocks], bool), counts)
+    return blocks, marked, words, first, page, inside
+
+
+def main_texts(pages: list[str], run: int = RUN_WORDS, boilerplate: np.ndarray | None = None) -> list[str]:
+    """Main text of each page of one host: its own blocks, one a line, without repeated boilerplate.
+
+    ``boilerplate``: hashes of the runs to cut, where ``pages`` are only a part of the host's.
+    """
+    blocks, marked, words, first, page, inside = _page_words(pages)
     covered = np.zeros(len(words) + 1, np.int64)
     if len(words):
-        rank, repeated = repeated_runs(words, page, run)
-        outside = np.bincount(rank[repeated], ~inside[repeated], len(words)) > np.bincount(rank[repeated], inside[repeated], len(words))
-        starts = np.flatnonzero(repeated & outside[rank])
+        if boilerplate is None:
+            rank, repeated = repeated_runs(words, page, run)
+            outside = np.bincount(rank[repeated], ~inside[repeated], len(words)) > np.bincount(rank[repeated], inside[repeated], len(words))
+            starts = np.flatnonzero(repeated & outside[rank])
+        else:
+            starts, hashes = run_hashes(words, page, run)
+            starts = starts[np.isin(hashes, boilerplate)]
         np.add.at(covered, starts, 1)
         np.add.at(covered, np.minimum(starts + run, len(words)), -1)
     covered = np.cumsum(covered)[:-1] > 0
@@ -164,14 +189,51 @@ def main_texts(pages: list[str], run: int = RUN_WORDS) -> list[str]:
     return ["\n".join(lines) for lines in out]
 
 
+def _host_boilerplate(pages: DataFrame) -> DataFrame | None:
+    """(host, part, run): hashes of the boilerplate on each part's pages without an article; None if there is none.
+
+    ``pages`` (host, part, html) are all pages of their hosts.  As within one group, a run is boilerplate
+    when several pages have it and it mostly stands outside articles.
+    """
+    def open_runs(batches):
+        for b in text_slices(batches, "html"):
+            _, marked, words, _, page, _ = _page_words([x or "" for x in b.column("html").to_pylist()])
+            starts, runs = run_hashes(words, page)
+            keep = ~np.isin(page[starts], list(marked))
+            found = pa.table({"host": b.column("host").take(pa.array(page[starts][keep])),
+                              "part": b.column("part").take(pa.array(page[starts][keep])), "run": runs[keep]})
+            yield from found.group_by(["host", "part", "run"]).aggregate([]).to_batches()
+
+    def count(batches):
+        for b in text_slices(batches, "html"):
+            _, _, words, _, page, inside = _page_words([x or "" for x in b.column("html").to_pylist()])
+            starts, runs = run_hashes(words, page)
+            inside = inside[starts].astype(np.int64)
+            found = (pa.table({"page": page[starts], "run": runs, "outside": 1 - 2 * inside})
+                     .group_by(["page", "run"]).aggregate([("outside", "sum")]))
+            found = pa.table({"host": b.column("host").take(found["page"].combine_chunks()), "run": found["run"],
+                              "pages": np.ones(len(found), np.int64), "outside": found["outside_sum"]})
+            yield from (found.group_by(["host", "run"]).aggregate([("pages", "sum"), ("outside", "sum")])
+                        .select(["host", "run", "pages_sum", "outside_sum"]).rename_columns(["host", "run", "pages", "outside"]).to_batches())
+
+    wanted = store(pages.select("host", "part", "html").mapInArrow(open_runs, "host string, part long, run long"))
+    if wanted.isEmpty():
+        return None
+    hosts = bounded_broadcast(wanted.select("host").distinct(), BROADCAST_HOSTS)
+    repeated = (pages.join(hosts, "host", "left_semi").select("host", "html").mapInArrow(count, "host string, run long, pages long, outside long")
+                .groupBy("host", "run").agg(F.sum("pages").alias("pages"), F.sum("outside").alias("outside"))
+                .where("pages > 1 and outside > 0"))
+    return wanted.join(repeated, ["host", "run"], "left_semi").select("host", "part", "run").distinct()
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                       group_pages: int = GROUP_PAGES) -> DataFrame:
     """One row per page: id, url, ``text`` and ``n_chars`` (code points).
 
     Where a page marks an article, its text is that article; elsewhere it is all text outside
     menus, notices and the like.  A null page has an empty text; pages without a url count as one
-    host.  A host with more than ``group_pages`` pages is read in groups of about that size, in each
-    of which its template repeats; so no host's pages meet in one task.
+    host.  A host with more than ``group_pages`` pages is read in groups of about that size, so no
+    host's pages meet in one task; what repeats is found over all of its pages.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
@@ -179,15 +241,26 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     large = (pages.groupBy("host").count().where(F.col("count") > group_pages)
              .select("host", F.ceil(F.col("count") / group_pages).alias("groups")))
     grouped = (pages.join(bounded_broadcast(large, BROADCAST_HOSTS), "host", "left")
-               .withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce("groups", F.lit(1)))).drop("groups"))
+               .withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce("groups", F.lit(1)))))
+    split = grouped.where("groups is not null")
+    boilerplate = None if large.isEmpty() else _host_boilerplate(split)
+    schema = "id long, url string, text string, n_chars long"
 
-    def extract(table: pa.Table) -> pa.Table:
-        texts = main_texts([x or "" for x in table.column("html").to_pylist()])
+    def extract(table: pa.Table, runs: np.ndarray | None = None) -> pa.Table:
+        texts = main_texts([x or "" for x in table.column("html").to_pylist()], boilerplate=runs)
         return pa.table({"id": table.column("id"), "url": table.column("url"), "text": pa.array(texts, pa.string()),
                          "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
-    return (grouped.groupBy("host", "part").applyInArrow(extract, "id long, url string, text string, n_chars long")
-            .withColumnRenamed("id", id_col).withColumnRenamed("url", url_col))
+    def extract_part(table: pa.Table, runs: pa.Table) -> pa.Table:
+        return extract(table, runs.column("run").to_numpy())
+
+    if boilerplate is None:
+        texts = grouped.drop("groups").groupBy("host", "part").applyInArrow(lambda table: extract(table), schema)
+    else:
+        texts = (grouped.where("groups is null").drop("groups").groupBy("host", "part").applyInArrow(lambda table: extract(table), schema)
+                 .unionByName(split.drop("groups").groupBy("host", "part").cogroup(boilerplate.groupBy("host", "part"))
+                              .applyInArrow(extract_part, schema)))
+    return texts.withColumnRenamed("id", id_col).withColumnRenamed("url", url_col)
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

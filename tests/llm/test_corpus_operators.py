@@ -150,6 +150,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_main_text_does_not_depend_on_host_size(spark):
+    notice = "this notice stands on only two of the many pages here"
+    quoted = "a passage that two articles hold and one open page repeats"
+    pages = [f"<p>own text of page {i}</p>" + f"<p>{notice}</p>" * (i in (3, 17)) + f"<p>{quoted}</p>" * (i == 5) for i in range(20)]
+    pages += [f"<article>{quoted}</article>"] * 2 + [None]
+    docs = spark.createDataFrame([(i, "https://site.example/x", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    whole, parts = ({r["page_id"]: r["text"] for r in main_text.extract_main_text(docs, group_pages=n).collect()} for n in (500, 2))
+    assert parts == whole and len(parts) == len(pages)
+    assert parts[3] == "own text of page 3" and quoted in parts[5]
+
+
 def test_conversations_from_quotes(spark):
     # Made-up mail: 3 quotes 2 and, one level deeper, 1; the message that 5 quotes is missing, not the one before it.
     rows = [(1, "Shall we meet?"), (2, "> shall  we meet?\nYes, at noon."), (3, "> > Shall we meet?\n> Yes, at noon.\n\nFine."),
