@@ -54,6 +54,32 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(digest, "id long, n long, node long, check long")
 
 
+def _count_shared(table: pa.Table) -> pa.Table:
+    """(node, apart, together) from the packed blocks of a bucket, in whatever order they come.
+
+    A node with copies in several batches can have a hash both marked ``several`` and plain.  The
+    plain entry counts: ``together`` will stand for one batch only.
+    """
+    def joined(name, kind):
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    h, node, several = joined("hashes", np.uint64), joined("nodes", np.uint64), joined("several", bool)
+    order = np.lexsort((several, node, h))
+    h, node, several = h[order], node[order], several[order]
+    new = np.ones(len(h), bool)
+    new[1:] = h[1:] != h[:-1]
+    other = np.zeros(len(h), bool)
+    other[1:] = (h[1:] == h[:-1]) & (node[1:] != node[:-1])
+    group = np.cumsum(new) - 1
+    shared = (np.bincount(group, weights=other | several) > 0)[group] if len(h) else new
+    once = new | other  # one entry for each hash and node, a plain one if there is any
+    found, n = np.unique(node[shared & once & ~several], return_counts=True)
+    known, times = joined("known", np.uint64), joined("times", np.int64)
+    return pa.table({"node": np.concatenate([found, known]).view(np.int64),
+                     "apart": np.concatenate([n, np.zeros(len(known), np.int64)]),
+                     "together": np.concatenate([np.zeros(len(found), np.int64), times])})
+
+
 def _shared_hashes(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """(node, shared): at least as many as the node's smallest hashes that other nodes have too.
 
@@ -95,28 +121,8 @@ def _shared_hashes(docs: DataFrame, words: int, percent: int, buckets: int) -> D
                     "known": pa.array([known[home == k].tobytes()], pa.binary()),
                     "times": pa.array([times[home == k].tobytes()], pa.binary())})
 
-    def count(table: pa.Table) -> pa.Table:
-        def joined(name, kind):
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-        h, node, several = joined("hashes", np.uint64), joined("nodes", np.uint64), joined("several", bool)
-        order = np.lexsort((node, h))
-        h, node, several = h[order], node[order], several[order]
-        new = np.ones(len(h), bool)
-        new[1:] = h[1:] != h[:-1]
-        other = np.zeros(len(h), bool)
-        other[1:] = (h[1:] == h[:-1]) & (node[1:] != node[:-1])
-        group = np.cumsum(new) - 1
-        shared = (np.bincount(group, weights=other | several) > 0)[group] if len(h) else new
-        once = new | other  # one entry for each hash and node
-        found, n = np.unique(node[shared & once & ~several], return_counts=True)
-        known, times = joined("known", np.uint64), joined("times", np.int64)
-        return pa.table({"node": np.concatenate([found, known]).view(np.int64),
-                         "apart": np.concatenate([n, np.zeros(len(known), np.int64)]),
-                         "together": np.concatenate([np.zeros(len(found), np.int64), times])})
-
     packed = docs.mapInArrow(post, "bucket long, hashes binary, nodes binary, several binary, known binary, times binary")
-    found = packed.groupBy("bucket").applyInArrow(count, "node long, apart long, together long")
+    found = packed.groupBy("bucket").applyInArrow(_count_shared, "node long, apart long, together long")
     return found.groupBy("node").agg((F.sum("apart") + F.max("together")).alias("shared"))
 
 

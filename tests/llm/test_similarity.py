@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -54,6 +55,27 @@ def test_groups_equal_brute_force(spark):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_shared_hashes_do_not_depend_on_block_order():
+    import numpy as np
+    import pyarrow as pa
+
+    def block(entries, known):
+        h, node, several = zip(*entries)
+        return {"hashes": np.array(h, np.uint64).tobytes(), "nodes": np.array(node, np.uint64).tobytes(),
+                "several": np.array(several, bool).tobytes(), "known": np.array(known, np.uint64).tobytes(),
+                "times": np.ones(len(known), np.int64).tobytes()}
+
+    # Node 1 has copies in two batches, each of which shares another of its hashes; its near copy 2 is in a third.
+    for orders in itertools.product(itertools.permutations(range(3)), repeat=2):
+        apart, together = 0, 0
+        for h, order in enumerate(orders):
+            blocks = [block([(h, 1, h == 0)], [1]), block([(h, 1, h == 1)], [1]), block([(h, 2, False)], [])]
+            for r in jaccard_join._count_shared(pa.Table.from_pylist([blocks[i] for i in order])).to_pylist():
+                if r["node"] == 1:
+                    apart, together = apart + r["apart"], max(together, r["together"])
+        assert apart + together >= 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "a b"), (1, "a b"), (3, "a b")]])
 def test_groups_of_empty_and_repeated_rows(spark, rows):
     found = jaccard_join.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
