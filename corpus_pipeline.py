@@ -15,31 +15,54 @@ from shelfmark.operators.common import bounded_broadcast
 BROADCAST_ROWS = 2_000_000
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a number of its own for each, which grows with ``doc_id`` and is the id itself if none repeats.
+
+    Of rows that repeat both id and text one stays; different texts that share an id all stay.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    order = ["doc_id", F.xxhash64("text")]
+    return store(docs.dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+                 .withColumn("row", F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Numbered documents with that number as their id."""
+    return docs.withColumn("doc_id", F.col("row")).drop("row")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; texts move only when there are too many ids to broadcast."""
-    return docs.join(bounded_broadcast(store(dropped.select("doc_id")), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    """Numbered ``docs`` without the numbers in ``dropped`` (doc_id); texts move only when there are too many to broadcast."""
+    rows = store(dropped.select(F.col("doc_id").alias("row")))
+    return docs.join(bounded_broadcast(rows, BROADCAST_ROWS), "row", "left_anti").select([c for c in docs.columns if c != "row"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that are text in one of the labelled languages."""
     models = language_id.train(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    return _without(docs, language_id.identify_language(docs, models).where("rejected"))
+    docs = _numbered(docs)
+    return _without(docs, language_id.identify_language(_by_row(docs), models).where("rejected"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each text: the copy with the largest id."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    docs = _numbered(docs)
+    return _without(docs, exact_dedup.exact_duplicates(_by_row(docs)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, jaccard_join.jaccard_groups(docs).where("component_id != doc_id"))
+    docs = _numbered(docs)
+    return _without(docs, jaccard_join.jaccard_groups(_by_row(docs)).where("component_id != doc_id"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents that look good, and draws of the others that bring poor and toxic text close to their target shares."""
-    domains = mixing.label_domains(read_table(spark, source_dir, "labels"))
-    return _without(docs, mixing.mix_documents(docs, domains, whole="good").where("not kept"))
+    docs = _numbered(docs)
+    domains = (mixing.label_domains(read_table(spark, source_dir, "labels")).join(docs.select("doc_id", "row"), "doc_id")
+               .withColumn("doc_id", F.col("row")).drop("row"))
+    return _without(docs, mixing.mix_documents(_by_row(docs), domains, whole="good").where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
