@@ -1,7 +1,7 @@
 """Hashes of words and word shingles, computed over whole Arrow batches of texts.
 
 Words are maximal runs of bytes other than space and the control characters 0x09 to 0x0D,
-with A-Z lower-cased.  All words of a batch are hashed at once: the hash of a word is the
+with A-Z lower-cased unless told otherwise.  All words of a batch are hashed at once: the hash of a word is the
 polynomial of its bytes modulo 2**64, read off one running sum over the text, then mixed so
 that every bit depends on every byte.  Texts are handled in pieces cut between words, so
 the working memory per text stays close to eight bytes a word.
@@ -23,7 +23,8 @@ _BASE = 0x9E3779B97F4A7C15
 _STEP = _U(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(1, 257, dtype=np.uint64)
+_EXACT = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += _U(32)
 
 
@@ -38,6 +39,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return h
 
 
+def is_space(raw: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SPACE[raw]
+
+
 def _powers(base: int) -> np.ndarray:
     out = np.full(PIECE_BYTES, base, np.uint64)
     out[0] = 1
@@ -72,11 +78,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             at = to
 
 
-def hash_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(raw: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, their byte positions, and each row's first word.
 
     The last array has one more entry than there are rows: the number of words.
     """
+    values = _LOWER if fold_case else _EXACT
     hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     row_start = np.zeros(len(raw) + 1, bool)
     row_start[bounds] = True
@@ -91,7 +98,7 @@ def hash_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         first, last = ~space, ~space
         first[1:] &= space[:-1] | row_start[at + 1:end]
         last[:-1] &= space[1:] | row_start[at + 1:end]
-        sums = np.cumsum(_LOWER[raw[at:end]] * _UP[:end - at])
+        sums = np.cumsum(values[raw[at:end]] * _UP[:end - at])
         s, e = np.flatnonzero(first), np.flatnonzero(last)
         before = sums[s - 1]
         if len(s) and s[0] == 0:
