@@ -50,9 +50,14 @@ def from_text(fingerprint: str) -> np.ndarray:
     return np.array([int(fingerprint[i:i + DIGITS], 16) for i in range(0, len(fingerprint), DIGITS)], np.uint64)
 
 
-def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The fingerprint of two texts taken together."""
-    return np.union1d(a, b)
+def merge(a: np.ndarray, b: np.ndarray, share: float = 0.25) -> np.ndarray:
+    """The fingerprint of two texts taken together.
+
+    A hash above ``share`` of the range, kept because its text had no lower one, stays only if neither text has one.
+    """
+    both = np.union1d(a, b)
+    below = both[both < share * 2.0**(4 * DIGITS)]
+    return below if len(below) else both[:1]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -84,6 +89,8 @@ def _with_next(docs: DataFrame, part_rows: int) -> DataFrame:
     document finds its successor in its own range; the very first one follows the last.
     """
     rows = docs.count()
+    if not rows:
+        return docs.select(F.lit(0).cast("long").alias("part"), F.lit(0).alias("guest"), "id", "text")
     parts = max(1, math.ceil(rows / part_rows))
     cuts = docs.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)] or [0.5])).first()[0] or []
     splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]

@@ -11,11 +11,11 @@ to every task.  Scoring looks up each distinct word of a batch once.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +23,9 @@ from shelfmark.llm.tables import read_table, store
 from shelfmark.llm.wordhash import hash_words, mix, text_bytes, text_slices
 
 _U = np.uint64
-_NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\n]+")
 _MARK = 10
+SCORED_LETTERS = 1 << 16  # letters scored at once, to bound working memory
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,6 +106,17 @@ class LanguageModels:
             total = np.where(known[:, None] & ~np.isnan(score), score, total)
         return total
 
+    def word_scores(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """log2 probability of each word in each language; ``ends``: where each word's closing mark is passed."""
+        out, at = np.zeros((len(ends), len(self.languages))), 0
+        while at < len(ends):
+            start = ends[at - 1] if at else 0
+            to = max(int(np.searchsorted(ends, start + SCORED_LETTERS, side="right")), at + 1)
+            letters = self.letter_scores(points[start:ends[to - 1]])
+            out[at:to] = np.add.reduceat(letters, np.append(0, ends[at:to - 1] - start), axis=0)
+            at = to
+        return out
+
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text, bits a letter in each language, their share of belief, and its letters."""
         points, row, word, times = _distinct_words(texts)
@@ -115,11 +127,10 @@ class LanguageModels:
         length = np.bincount(of, minlength=n_words)
         letters = np.bincount(row, (length[word] - 1) * times, rows) if len(row) else np.zeros(rows)
         use = length[word] > 1 if len(row) else np.zeros(0, bool)
-        scores = self.letter_scores(points) if len(points) else np.zeros((0, k))
+        scores = self.word_scores(points, np.flatnonzero(ends) + 1)
         bits, coded = np.zeros((rows, k)), np.maximum(np.bincount(row[use], (length[word] * times)[use], rows), 1)
         for j in range(k):
-            by_word = np.bincount(of, scores[:, j], n_words) if n_words else np.zeros(0)
-            bits[:, j] = -np.bincount(row[use], by_word[word[use]] * times[use], rows) / coded
+            bits[:, j] = -np.bincount(row[use], scores[word[use], j] * times[use], rows) / coded
         belief = np.exp2(-(bits - bits.min(axis=1, keepdims=True)) * np.minimum(coded, 50)[:, None])
         return bits, belief / belief.sum(axis=1, keepdims=True), letters
 

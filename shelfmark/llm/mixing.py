@@ -19,6 +19,7 @@ from shelfmark.llm.tables import read_table, store
 TARGETS = {"good": 0.85, "poor": 0.10, "toxic": 0.05}
 FEATURES = 1 << 14
 STEPS_PER_TABLE = 8
+STALLED = 1e-3  # a step that closes less than this share of the gap is the last
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 def _features(docs: DataFrame) -> DataFrame:
     """The words that a text has, without punctuation and however often: a few telling ones count in long texts too."""
-    text = F.lower(F.trim(F.coalesce("text", F.lit(""))))
-    found = docs.withColumn("words", F.split(text, r"[\s\p{P}]+")).withColumn("tokens", F.size(F.split(text, r"\s+")).cast("long"))
+    text = F.lower(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")))
+    tokens = F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+"))).cast("long")
+    found = docs.withColumn("words", F.split(text, r"[\s\p{P}]+")).withColumn("tokens", tokens)
     return (HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(found)
             .drop("words", "text"))
 
@@ -58,13 +60,14 @@ def domain_posteriors(docs: DataFrame, domains: DataFrame, names: list[str], tra
     return model.transform(scored).select("doc_id", "tokens", F.slice(p, 1, len(names)).alias("p"))
 
 
-def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40, close: float = 1e-3,
-              whole: str | None = None) -> DataFrame:
-    """``posteriors`` with a nonnegative ``rate`` for each document.
+def fit_rates(posteriors: DataFrame, targets: dict[str, float], close: float = 1e-3, whole: str | None = None) -> DataFrame:
+    """``posteriors`` with a nonnegative ``rate`` for each document, and ``gap``: how far the mix stays from its targets.
 
     The domain that is scarcest against its target keeps all its tokens, and the others follow.  A
     step moves each rate against the relative surplus of the document's domains and projects it
-    to zero where it would turn negative.  Steps end when totals match within ``close`` of the size.
+    to zero where it would turn negative.  Steps end when totals match within ``close`` of the size, or when a step brings
+    them no nearer: some targets are out of reach, such as that of a domain no document is in.  ``gap`` is the largest
+    difference between a total and its target, as a share of the size; without any token it is 0.
     Documents that are most likely in the domain ``whole`` are projected to a rate of 1 instead, so
     none of them is thinned out; only the others then make up for a surplus.
     """
@@ -80,8 +83,12 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40,
     wanted = [targets[x] / total for x in names]
     size = min((f / w for f, w in zip(full, wanted) if w > 0 and f > 0), default=0.0)
     rate = F.col("rate")
-    have = full
-    for step in range(1, steps + 1):
+    have, gap, step = full, float("inf"), 0
+    while True:
+        before, gap = gap, max((abs(h - size * w) for h, w in zip(have, wanted)), default=0.0) / max(size, 1)
+        if gap <= close or gap > before * (1 - STALLED):
+            break
+        step += 1
         surplus = [(h - size * w) / f if f else 0.0 for h, w, f in zip(have, wanted, full)]
         move = sum((p * s for p, s in zip(columns, surplus)), F.lit(0.0))
         rate = F.greatest(least, rate - move)
@@ -89,14 +96,12 @@ def fit_rates(posteriors: DataFrame, targets: dict[str, float], steps: int = 40,
             table = store(table.withColumn("rate", rate))
             rate = F.col("rate")
         have = totals(rate)
-        if all(abs(h - size * w) <= close * max(size, 1) for h, w in zip(have, wanted)):
-            break
-    return table.withColumn("rate", rate)
+    return table.withColumn("rate", rate).withColumn("gap", F.lit(float(gap)))
 
 
 def mix_documents(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS,
                   train_rows: int = 20_000, whole: str | None = None) -> DataFrame:
-    """One row per document: doc_id, ``tokens``, ``p`` by domain in the order of ``targets``, ``rate`` and ``kept``.
+    """One row per document: doc_id, ``tokens``, ``p`` by domain in the order of ``targets``, ``rate``, ``gap`` and ``kept``.
 
     ``domains``: (doc_id, domain) of the labelled documents.  ``rate`` is the weight a
     sampler gives the document; ``kept`` is one draw without repeats, by a hash of the id, in which
@@ -113,4 +118,4 @@ def mix_documents(docs: DataFrame, domains: DataFrame, targets: dict[str, float]
 def document_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate of every document for the default mix of good, poor and toxic text."""
     found = mix_documents(read_table(spark, source_dir, "documents"), label_domains(read_table(spark, source_dir, "labels")))
-    return found.select("doc_id", "tokens", *[F.col("p")[k].alias(f"p_{x}") for k, x in enumerate(TARGETS)], "rate", "kept")
+    return found.select("doc_id", "tokens", *[F.col("p")[k].alias(f"p_{x}") for k, x in enumerate(TARGETS)], "rate", "gap", "kept")

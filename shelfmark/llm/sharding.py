@@ -1,6 +1,6 @@
 """Balanced shards from a consistent-hash ring with virtual nodes and bounded loads.
 
-A document's place on the ring is the hash of its text, so equal texts lie together.  Each
+A document's place on the ring is the hash of its text, so equal texts lie together and follow each other.  Each
 shard owns the stretches of the ring before its virtual nodes.  Documents that find their
 shard full go on clockwise to the next virtual node whose shard has room.  Shard capacities
 add up to the number of documents, so counts differ by one at most, while a change of the
@@ -88,7 +88,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     counts = [tuple(r) for r in placed.groupBy("cell", "part").count().collect()]
     plan = pd.DataFrame(plan_cells(counts, shards), columns=["cell", "part", "start", "end", "shard", "first_slot"])
     plan = spark.createDataFrame(plan.astype("int64"), "cell long, part long, start long, end long, shard long, first_slot long")
-    rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("id", "text_crc32", "size")) - 1
+    rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("text_crc32", "size", "id")) - 1
     return (placed.withColumn("rank", rank).join(F.broadcast(plan), ["cell", "part"])
             .where("rank >= start and rank < end")
             .select(F.col("id").alias(id_col), "size", "text_crc32", F.lit("rows").alias("law"),

@@ -185,3 +185,65 @@ def test_conversations_from_partial_quotes(spark):
     found = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {r["message_id"]: r["parent_id"] for r in found} == {
         1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1, 7: None, 8: 7, 9: 1, 10: 5, 11: None, 12: None}
+
+
+def test_signs_are_no_letters(spark):
+    models = language_id.train(spark.createDataFrame([(1, "words of a text", "en")], "id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, "½ ²"), (2, "Ⅷ 12_"), (3, "a text")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in language_id.identify_language(docs, models).orderBy("doc_id").collect()] == ["und", "und", "en"]
+
+
+def test_words_score_alike_in_pieces(spark, monkeypatch):
+    import pyarrow as pa
+
+    models = language_id.train(spark.createDataFrame([(1, "words of a text", "en"), (2, "worte im text", "de")], "id long, text string, lang string"))
+    texts = pa.array(["some words of texts", "worte der texte", None, "x" * 50])
+    whole = models.identify(texts)
+    monkeypatch.setattr(language_id, "SCORED_LETTERS", 3)
+    for a, b in zip(whole, models.identify(texts)):
+        assert a == pytest.approx(b)
+
+
+def test_tokens_are_words(spark, empty):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "\na b\n"), (4, " one "), (5, " \t")], "doc_id long, text string")
+    domains = spark.createDataFrame([], "doc_id long, domain string")
+    found = mixing.mix_documents(docs, domains, {"good": 1.0}).orderBy("doc_id").collect()
+    assert [r["tokens"] for r in found] == [0, 0, 2, 1, 0]
+
+
+def test_unreachable_targets_leave_a_gap(spark):
+    rows = spark.createDataFrame([(i, 10, [1.0, 0.0]) for i in range(50)], "doc_id long, tokens long, p array<double>")
+    assert mixing.fit_rates(rows, {"a": 0.5, "b": 0.5}).first()["gap"] > 0.1
+    assert mixing.fit_rates(rows, {"a": 1.0}).first()["gap"] <= 1e-3
+
+
+def test_equal_texts_follow_each_other(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 7}") for i in range(210)], "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 4).collect()
+    places = {}
+    for r in rows:
+        places.setdefault(r["text_crc32"], set()).add(r["shard"])
+        assert r["size"] == 7
+    assert sum(len(s) - 1 for s in places.values()) <= 4  # a group is divided only where a shard ends
+
+
+def test_no_documents_have_no_fingerprints(empty):
+    from shelfmark.llm import fingerprints
+
+    assert fingerprints.edited_fingerprints(empty).count() == 0
+
+
+def test_merged_fingerprints_equal_those_of_both_texts():
+    import pyarrow as pa
+
+    from shelfmark.llm import fingerprints
+
+    rng = random.Random(9)
+    for share in (0.25, 0.01):
+        for _ in range(100):
+            a, b = (" ".join(str(rng.randrange(10**6)) for _ in range(rng.randrange(5, 12))) for _ in "ab")
+            values = [set(fingerprints.sketches(pa.array([t]), 1.0)[0].tolist()) for t in (a, b)]
+            every = sorted(values[0] | values[1])
+            expected = [h for h in every if h < share * 2**36] or every[:1]
+            own = [fingerprints.sketches(pa.array([t]), share)[0] for t in (a, b)]
+            assert fingerprints.merge(*own, share).tolist() == expected
