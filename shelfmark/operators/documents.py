@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.paths import base_name, extension, file_type_code, folder_parts
-from shelfmark.operators.extraction import (dedupe_extractions, flatten, latest_translations, route_scanned,
-                                            route_translation)
+from shelfmark.operators.extraction import choose_attempts, fetch_by_id, flatten, latest_versions, route_scanned
 from shelfmark.operators.listing import document_flag
 
 DOCUMENT_TABLE_COLUMNS = ["entry_id", "filename", "filepath", "filetype", "filesize", "filetext",
@@ -89,23 +88,26 @@ def hierarchy_nodes(snapshot: DataFrame) -> DataFrame:
 def routed_text(snapshot: DataFrame, extractions: DataFrame) -> DataFrame:
     """route_scanned over the current documents: (entry_id, source, flagged, text)."""
     docs = file_type_codes(current_documents(snapshot))
-    return route_scanned(docs, dedupe_extractions(extractions))
+    return route_scanned(docs, extractions)
 
 
 def build_document_table(snapshot: DataFrame, extractions: DataFrame, translations: DataFrame,
                          replacement: str = "") -> DataFrame:
     """One row per current document with properties, flattened and English text, and folder link.
 
-    Documents whose extraction failed or is missing stay, with null text.
+    Documents whose extraction failed or is missing stay, with null text.  The ids of each document's
+    text and translation are found first, on narrow columns; the texts are fetched by these ids last.
     """
     docs = current_documents(snapshot)
     props = docs.select("entry_id", base_name("path").alias("filename"), folder_parts("path").alias("filepath"),
                         file_type_code("path").alias("filetype"), F.col("size_bytes").alias("filesize"),
                         "parent_id")
-    routed = route_scanned(props.select("entry_id", "filetype"), dedupe_extractions(extractions))
-    # Routed text is computed once; flattening and the translation lookup are projections
-    # and one join over it.
-    flat = routed.withColumn("filetext", flatten(F.col("text"), F.col("source"), replacement))
-    english = route_translation(flat, None, latest_translations(translations), replacement)
-    texts = flat.select("entry_id", "filetext").join(english, "entry_id")
-    return props.join(texts, "entry_id", "left").select(*DOCUMENT_TABLE_COLUMNS)
+    chosen = choose_attempts(props, extractions).drop("flagged")
+    current = latest_versions(translations).select(F.col("source_sha256").alias("text_sha256"), "translation_id")
+    plan = props.join(chosen, "entry_id").join(current, "text_sha256", "left").drop("text_sha256")
+    texts = (fetch_by_id(plan.hint("shuffle_hash"), extractions, "extraction_id", "text")
+             .withColumn("filetext", flatten(F.col("text"), F.col("source"), replacement)).drop("text"))
+    translated = F.col("translation_id").isNotNull()
+    english = F.when(translated, flatten(F.col("translated_text"), None, replacement)).otherwise(F.col("filetext"))
+    return (fetch_by_id(texts, translations, "translation_id", "translated_text")
+            .withColumn("translatedtext", english).withColumn("translated", translated).select(*DOCUMENT_TABLE_COLUMNS))

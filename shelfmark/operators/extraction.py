@@ -4,6 +4,9 @@ A pdf has an embedded text layer and often an OCR attempt; scanned pdfs give a t
 that is empty or junk.  Attempts are retried, so the latest attempt per file and method
 wins.  Translations are looked up by the SHA-256 of the routed text, so identical texts
 share one translation.
+
+Which attempt wins, and which translation belongs to it, is decided on ids, times and digests.
+Texts are fetched by id afterwards, so no aggregation carries them.
 """
 
 from __future__ import annotations
@@ -19,12 +22,11 @@ def dedupe_extractions(extractions: DataFrame) -> DataFrame:
 
     A failed latest attempt is kept; an earlier success does not replace it.
     """
-    latest = F.max_by(F.struct("extraction_id", "text", "error", "extracted_at"),
-                      F.struct("extracted_at", "extraction_id"))
-    return (extractions.groupBy("entry_id", "method")
-            .agg(latest.alias("a"), F.count(F.lit(1)).alias("n_attempts"))
-            .select("entry_id", "method", "a.extraction_id", "a.text", "a.error", "a.extracted_at",
-                    "n_attempts"))
+    winners = (extractions.groupBy("entry_id", "method")
+               .agg(F.max_by("extraction_id", F.struct("extracted_at", "extraction_id")).alias("extraction_id"),
+                    F.count(F.lit(1)).alias("n_attempts")).select("extraction_id", "n_attempts"))
+    return (extractions.join(winners.hint("shuffle_hash"), "extraction_id")
+            .select("entry_id", "method", "extraction_id", "text", "error", "extracted_at", "n_attempts"))
 
 
 def usable_text_layer(text: F.Column) -> F.Column:
@@ -34,32 +36,45 @@ def usable_text_layer(text: F.Column) -> F.Column:
             & text.rlike("[A-Za-z]"))
 
 
-def route_scanned(documents: DataFrame, latest_attempts: DataFrame) -> DataFrame:
-    """Each document's body text: a pdf's text layer unless it looks scanned, then its OCR text.
+def choose_attempts(documents: DataFrame, extractions: DataFrame) -> DataFrame:
+    """Which attempt gives each document its body text, without the text itself.
 
-    ``documents`` needs entry_id and filetype.  Attempts are pivoted to one row per file
-    (one aggregation), then joined to the documents on entry_id.
+    A pdf takes its text layer unless it looks scanned, then its OCR text; other files have one method.  ``documents``
+    needs entry_id and filetype.  Columns: entry_id, ``source`` (the method), ``flagged`` (a pdf that looks scanned),
+    ``extraction_id`` (null: no attempt) and ``text_sha256``.
     """
-    m = F.col("method")
-    per_file = latest_attempts.where(m.isin(*METHODS)).groupBy("entry_id").agg(
-        F.max(m == "text_layer").alias("has_text_layer"),
-        F.max(F.when(m == "text_layer", F.col("text"))).alias("text_layer"),
-        F.max(m == "ocr").alias("has_ocr"),
-        F.max(F.when(m == "ocr", F.col("text"))).alias("ocr"),
-        F.max(F.when(m == "docx", F.col("text"))).alias("docx"),
-        F.max(F.when(m == "plain", F.col("text"))).alias("plain"))
-    j = documents.select("entry_id", "filetype").join(per_file, "entry_id", "left")
-    usable = F.coalesce(usable_text_layer(F.col("text_layer")), F.lit(False))
+    m, text = F.col("method"), F.col("text")
+    usable = F.coalesce((m == "text_layer") & usable_text_layer(text), F.lit(False))
+    attempts = extractions.where(m.isin(*METHODS)).select(
+        "entry_id", "method", F.struct("extracted_at", "extraction_id").alias("order"),
+        F.struct("extraction_id", usable.alias("usable"), F.sha2(text, 256).alias("text_sha256")).alias("attempt"))
+    per_file = attempts.groupBy("entry_id").agg(*[
+        F.max_by("attempt", F.when(m == method, F.col("order"))).alias(method) for method in METHODS])
+    usable = F.coalesce(F.col("text_layer.usable"), F.lit(False))
     is_pdf = F.col("filetype") == 0.0
-    has_ocr = F.coalesce(F.col("has_ocr"), F.lit(False))
-    source = (F.when(is_pdf, F.when(usable, F.lit("text_layer")).when(has_ocr, F.lit("ocr")))
-              .when(F.col("filetype") == 1.0, F.lit("docx"))
-              .otherwise(F.lit("plain")))
-    text = (F.when(is_pdf, F.when(usable, F.col("text_layer")).when(has_ocr, F.col("ocr")))
-            .when(F.col("filetype") == 1.0, F.col("docx"))
-            .otherwise(F.col("plain")))
-    flagged = F.when(is_pdf, ~usable).otherwise(F.lit(False))
-    return j.select("entry_id", source.alias("source"), flagged.alias("flagged"), text.alias("text"))
+    source = (F.when(is_pdf, F.when(usable, "text_layer").when(F.col("ocr").isNotNull(), "ocr"))
+              .when(F.col("filetype") == 1.0, "docx").otherwise("plain"))
+    chosen = (F.when(is_pdf, F.when(usable, F.col("text_layer")).otherwise(F.col("ocr")))
+              .when(F.col("filetype") == 1.0, F.col("docx")).otherwise(F.col("plain")))
+    return (documents.select("entry_id", "filetype").join(per_file, "entry_id", "left")
+            .select("entry_id", source.alias("source"), (is_pdf & ~usable).alias("flagged"), chosen.alias("attempt"))
+            .select("entry_id", "source", "flagged", "attempt.extraction_id", "attempt.text_sha256"))
+
+
+def fetch_by_id(rows: DataFrame, table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``rows`` with ``text_col`` of the row of ``table`` that their ``id_col`` names, else null.
+
+    Rows without an id are dealt by their entry_id, so they don't meet in one task.
+    """
+    own = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("none "), F.col("entry_id").cast("string")))
+    texts = table.select(F.col(id_col).cast("string").alias("_id"), text_col)
+    return rows.withColumn("_id", own).join(texts, "_id", "left").drop("_id")
+
+
+def route_scanned(documents: DataFrame, extractions: DataFrame) -> DataFrame:
+    """Each document's body text: a pdf's text layer unless it looks scanned, then its OCR text."""
+    chosen = choose_attempts(documents, extractions).select("entry_id", "source", "flagged", "extraction_id")
+    return fetch_by_id(chosen.hint("shuffle_hash"), extractions, "extraction_id", "text").drop("extraction_id")
 
 
 def flatten(text: F.Column, source: F.Column | None = None, replacement: str = "") -> F.Column:
@@ -80,25 +95,26 @@ def flatten_text(routed: DataFrame, replacement: str = "") -> DataFrame:
 
 def latest_translations(translations: DataFrame) -> DataFrame:
     """The current translation per source text: greatest translated_at, then translation_id."""
-    latest = F.max_by(F.struct("translation_id", "engine", "source_lang", "translated_text"),
-                      F.struct("translated_at", "translation_id"))
-    return (translations.groupBy("source_sha256")
-            .agg(latest.alias("t"), F.count(F.lit(1)).alias("n_versions"))
-            .select("source_sha256", "t.translation_id", "t.engine", "t.source_lang", "t.translated_text",
-                    "n_versions"))
+    winners = latest_versions(translations).select("translation_id", "n_versions")
+    return (translations.join(winners.hint("shuffle_hash"), "translation_id")
+            .select("source_sha256", "translation_id", "engine", "source_lang", "translated_text", "n_versions"))
+
+
+def latest_versions(translations: DataFrame) -> DataFrame:
+    """(source_sha256, translation_id, n_versions): which translation of each source text is current."""
+    return translations.groupBy("source_sha256").agg(
+        F.max_by("translation_id", F.struct("translated_at", "translation_id")).alias("translation_id"),
+        F.count(F.lit(1)).alias("n_versions"))
 
 
-def route_translation(routed: DataFrame, flattened: DataFrame | None, current_translations: DataFrame,
+def route_translation(routed: DataFrame, flattened: DataFrame, current_translations: DataFrame,
                       replacement: str = "") -> DataFrame:
     """English body text per document: its stored translation when one exists, else itself.
 
     The lookup key is the lower-case hex SHA-256 of the UTF-8 bytes of the unflattened text.
-    ``flattened`` holds (entry_id, filetext); when it is None, ``routed`` carries filetext
-    itself, and the routed rows are then computed once for both.
+    ``flattened`` holds (entry_id, filetext).
     """
-    base = (routed.select("entry_id", "text", "filetext") if flattened is None
-            else routed.select("entry_id", "text").join(flattened, "entry_id"))
-    docs = base.withColumn("h", F.sha2(F.col("text"), 256))
+    docs = routed.select("entry_id", "text").join(flattened, "entry_id").withColumn("h", F.sha2(F.col("text"), 256))
     tr = current_translations.select(F.col("source_sha256").alias("h"), "translation_id", "translated_text")
     j = docs.join(tr, "h", "left")
     matched = F.col("translation_id").isNotNull() & F.col("text").isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import labels as label_ops
 from shelfmark.operators.common import md5_bucket, top_k_per_group
+from shelfmark.operators.label_history import relink_moved_labels as relink
 from shelfmark.plans.corpus import Corpus
 from shelfmark.plans.sql_parts import CURRENT_FILES_CTE, DOCUMENT_CHAIN, DOCUMENT_TABLE_CHAIN, with_ctes
 from shelfmark.session import table_exists, write_table
@@ -59,6 +60,12 @@ def join_labels_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_ops.join_labels_by_location(corpus.documents(), corpus.archive.record_labels)
 
 
+def relink_moved_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label rows with the document that they meant when they were entered, wherever it is now."""
+    corpus = Corpus.of(spark, source_dir)
+    return relink(corpus.archive.folder_listing, corpus.archive.record_labels, corpus.documents())
+
+
 def join_node_labels_table(corpus: Corpus) -> DataFrame:
     return corpus.stored("node_training_rows", lambda: label_ops.join_node_labels(
         corpus.hierarchy_nodes(), corpus.archive.record_labels))
@@ -263,6 +270,20 @@ SELECT 'category1' AS target, count(DISTINCT category1) AS n_classes FROM rows
 UNION ALL
 SELECT 'category2' AS target, count(DISTINCT category2) AS n_classes FROM rows""")
 
+RELINK_MOVED_LABELS_SQL = with_ctes(DOCUMENT_CHAIN, """,
+crawls AS (SELECT crawl_id, min(listed_at) AS begun FROM folder_listing GROUP BY crawl_id),
+named AS (
+  SELECT l.sheet_row, l.category1, l.category2, f.entry_id, f.crawl_id, f.path,
+         row_number() OVER (PARTITION BY l.sheet_row ORDER BY c.begun DESC, f.crawl_id DESC, f.entry_id) AS rn
+  FROM record_labels l
+  JOIN folder_listing f
+    ON NOT f.is_folder AND regexp_extract(f.path, '[^/]*$') = l.document_name
+   AND '/' || replace(regexp_replace(l.location, '\\\\+$', ''), '\\', '/') = regexp_extract(f.path, '^(.*)/[^/]*$', 1)
+  JOIN crawls c ON c.crawl_id = f.crawl_id AND c.begun <= l.entered_at)
+SELECT n.sheet_row, n.entry_id, n.crawl_id, n.category1, n.category2, d.path AS current_path, d.path <> n.path AS moved
+FROM named n JOIN documents d USING (entry_id)
+WHERE n.rn = 1""")
+
 LABEL_COVERAGE_BY_AREA_SQL = with_ctes(DOCUMENT_CHAIN, """,
 matched AS (
   SELECT DISTINCT d.entry_id FROM documents d JOIN record_labels l
