@@ -50,8 +50,8 @@ def from_text(fingerprint: str) -> np.ndarray:
     return np.array([int(fingerprint[i:i + DIGITS], 16) for i in range(0, len(fingerprint), DIGITS)], np.uint64)
 
 
-def merge(a: np.ndarray, b: np.ndarray, share: float = 0.25) -> np.ndarray:
-    """The fingerprint of two texts taken together.
+def merge(a: np.ndarray, b: np.ndarray, share: float = 1.0) -> np.ndarray:
+    """The fingerprint of two texts taken together; ``share`` is that of both fingerprints.
 
     A hash above ``share`` of the range, kept because its text had no lower one, stays only if neither text has one.
     """

@@ -12,6 +12,9 @@ few, and at least two among one more:
 
 The size that divides them is where the estimated subsets and list entries cost least.
 
+Most copies in a large group are found at once: each node is compared with the most typical
+node under its three rarest shingles.  Only keys whose members these links leave apart go on.
+
 Sets that meet under a key are compared in rounds: the most typical members of each key
 are checked against all others, linked members merge, and only keys whose members are still
 apart go on, with four times as many members checked in each round.  A large group of near
@@ -138,8 +141,9 @@ def _explicit_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, n, typical, rare, spare, listed) for nodes that can still have partners.
+    """(id, n, alone, typical, rare, spare, listed) for nodes that can still have partners.
 
+    ``alone``: how many of the node's shingles no other node has.
     ``rare``: the node's shared shingles, rarest first, as far as keys need them.  Shingles that
     no other node has come before all these in the order and use up ``spare`` places first.
     """
@@ -147,10 +151,10 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     spare = F.expr(f"n - ceil(n * {percent} / 100) - (n - count(1))").alias("spare")
     ranked = (entries.join(common, "shingle").groupBy("id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("all"),
+              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("all"), (F.col("n") - F.count(F.lit(1))).alias("alone"),
                    (F.sum(F.log("df")) / F.col("n")).alias("typical"), spare)
               .where("spare >= 0"))
-    return ranked.select("id", "n", "typical", "spare",
+    return ranked.select("id", "n", "alone", "typical", "spare",
                          F.expr("transform(slice(all, 1, cast(spare + 2 as int)), x -> x.shingle)").alias("rare"),
                          F.expr("aggregate(slice(all, 1, cast(spare + 1 as int)), 0L, (s, x) -> s + x.df)").alias("listed"))
 
@@ -170,13 +174,14 @@ def _boundary(ranked: DataFrame) -> int:
 
 
 def _keys(ranked: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """(key, id, n, typical, small): subsets of small sets, single shingles of all that large sets can meet."""
+    """(key, id, n, alone, typical, component, small): subsets of small sets, single shingles of all that large sets can meet."""
+    node = ["id", "n", "alone", "typical", "component"]
     small = F.col("n") <= boundary
     pairs = F.expr("flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x, y))))")
     lists = F.expr("slice(rare, 1, cast(spare + 1 as int))")
-    subset_keys = ranked.where(small).select(F.explode(pairs).alias("key"), "id", "n", "typical", F.lit(False).alias("small"))
+    subset_keys = ranked.where(small).select(F.explode(pairs).alias("key"), *node, F.lit(False).alias("small"))
     list_keys = (ranked.where(F.col("n") * 100 >= F.lit((boundary + 1) * percent))
-                 .select(F.explode(lists).alias("key"), "id", "n", "typical", small.alias("small")))
+                 .select(F.explode(lists).alias("key"), *node, small.alias("small")))
     return subset_keys.unionByName(list_keys)
 
 
@@ -189,24 +194,46 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select("a", "b"))
 
 
-def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect every two sets which any links connect; None if there are none."""
-    members = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("times"),
+def _heads(keys: DataFrame, at_once: int) -> DataFrame:
+    """The ``at_once`` most typical members of each key, their columns marked as a head's."""
+    heads = top_k_per_group(keys, ["key"], [F.desc("typical"), "id"], at_once, salt_col="id")
+    return heads.select("key", F.col("id").alias("head"), *[F.col(c).alias(f"head_{c}") for c in ("n", "alone", "component", "small")])
+
+
+def _possible(percent: int):
+    """Whether a member and a head can be linked: both sizes, and the shingles that others have too, allow the threshold."""
+    shared = F.least(F.col("n") - F.col("alone"), F.col("head_n") - F.col("head_alone"))
+    return ((F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent)
+            & (shared * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent))
+
+
+def _first_links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of each node with the most typical node under its three rarest shingles."""
+    keys = store(ranked.select(F.explode(F.slice("rare", 1, 3)).alias("key"), "id", "n", "alone", "typical",
+                               F.col("id").alias("component"), F.lit(False).alias("small")))
+    pairs = (keys.join(_heads(keys, 1), "key").where((F.col("id") != F.col("head")) & _possible(percent))
+             .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
+    return store(_linked(store(pairs), sets, percent))
+
+
+def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect every two sets which any links connect."""
+    links = _first_links(ranked, sets, percent)
+    known = connected_components(links)
+    ranked = store(ranked.join(known, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    keys = _keys(ranked, _boundary(ranked), percent)
+    members = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"),
                                       F.bit_xor(F.xxhash64("id", "small")).alias("digest")).where("low < high")
     # Neighbouring shingles of a shared passage have the same members; one key stands for all of them.
     needed = members.groupBy("low", "high", "times", "digest").agg(F.min("key").alias("key"))
-    open_keys = store(keys.join(needed, "key", "left_semi").withColumn("component", F.col("id")))
-    links, at_once = None, 1
+    open_keys, at_once = store(keys.join(needed, "key", "left_semi")), 1
     while not open_keys.isEmpty():
-        heads = top_k_per_group(open_keys, ["key"], [F.desc("typical"), "id"], at_once, salt_col="id")
-        heads = store(heads.select("key", F.col("id").alias("head"), F.col("n").alias("head_n"),
-                                   F.col("component").alias("head_component"), F.col("small").alias("head_small")))
+        heads = store(_heads(open_keys, at_once))
         pairs = (open_keys.join(heads, "key")
                  .where((F.col("component") != F.col("head_component")) & ~(F.col("small") & F.col("head_small"))
-                        & (F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent))
+                        & _possible(percent))
                  .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
-        found = _linked(store(pairs), sets, percent)
-        links = store(found if links is None else links.union(found))
+        links = store(links.union(_linked(store(pairs), sets, percent)))
         groups = connected_components(links)
         left = (open_keys.join(heads.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti")
                 .drop("component").join(groups, "id", "left")
@@ -239,13 +266,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = store(_explicit_sets(docs.join(bounded_broadcast(possible, BROADCAST_ROWS), "id", "left_semi"), words)
                  .dropDuplicates(["id"]))
     ranked = store(_rarest_first(sets, percent))
-    links = _links(_keys(ranked, _boundary(ranked), percent), sets, percent)
-    nodes = nodes.withColumnRenamed("id", "first")
-    if links is None:
-        nodes = nodes.withColumn("component", F.col("first"))
-    else:
-        nodes = (nodes.join(connected_components(links).withColumnRenamed("id", "first"), "first", "left")
-                 .withColumn("component", F.coalesce("component", "first")))
+    groups = connected_components(_links(ranked, sets, percent)).withColumnRenamed("id", "first")
+    nodes = (nodes.withColumnRenamed("id", "first").join(groups, "first", "left")
+             .withColumn("component", F.coalesce("component", "first")))
     return (summaries.join(nodes, ["n", "node", "check"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))

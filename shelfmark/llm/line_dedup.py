@@ -29,7 +29,7 @@ CHUNK = 1 << 16
 FEW_LINES = 2000
 FIRST_HEADS = 64
 _ENTRY = np.dtype([("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8"), ("more_bits", "u8")])
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 250_000
 BROADCAST_ROWS = 2_000_000
 _U = np.uint64
 
@@ -292,8 +292,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .where(F.col("hit") | (F.struct("id", "line") != F.col("first")))
                .groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("removed")))
     split = F.split("text", "\n")
+    places = F.sequence(F.lit(1), F.size("split"))
     removed_lines = F.coalesce("removed", F.array().cast("array<long>"))
-    kept = F.filter(F.col("split"), lambda _, i: ~F.array_contains("removed_lines", i.cast("long")))
+    left = F.array_except(places, F.transform("removed_lines", lambda i: (i + 1).cast("int")))  # linear in a text's lines
+    kept = F.transform(left, lambda i: F.element_at("split", i))
     return (docs.join(bounded_broadcast(store(removed), BROADCAST_ROWS), "id", "left").withColumn("split", split).withColumn("removed_lines", removed_lines)
             .select(F.col("id").alias(id_col),
                     F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

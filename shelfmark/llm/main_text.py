@@ -30,21 +30,36 @@ GROUP_PAGES = 500
 BROADCAST_HOSTS = 1_000_000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>?"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=/?[a-zA-Z])[^>]*\Z", re.S)
+                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<(?=/?[a-zA-Z])[^>]*\Z", re.S)
 # Elements whose content is no text of the page.
-_RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title", "canvas", "math"}
+_RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title", "canvas"}
 # Elements that hold other things than the main text.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 _MAIN = {"article", "main"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-           "time", "tt", "u", "var", "wbr"}
-# Words in class, id and role that mark menus, notices, adverts, forms and reader comments.
-_NOTE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
-                   r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond|"
-                   r"share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_MARKS = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+           "time", "tt", "u", "var", "wbr", "math", "mfrac", "mi", "mn", "mo", "mover", "mrow", "mspace", "msqrt", "msub", "msup",
+           "mtext", "munder"}
+# Names in class, id and role that mark menus, notices, adverts, forms and reader comments.
+_NOTES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+             "disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion promoted "
+             "related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+# Words that such a name may be joined with, as in site-footer; another word, as in ad-hoc, makes it another name.
+_BESIDE = set("area bar block bottom box button buttons container content form global inner item items left link links list main outer "
+              "page panel right section site slot top unit wrap wrapper".split())
+_ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
+
+
+def _is_noted(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role says that it holds no main text; headings' ids are only places to jump to."""
+    for key, value in _ATTRIBUTE.findall(attributes):
+        if key.lower() in ("class", "role") or key.lower() == "id" and not re.fullmatch("h[1-6]", name):
+            for mark in value.strip("\"'").lower().split():
+                parts = set(re.split("[-_]+", mark)) - {""}
+                if parts & _NOTES and parts <= _NOTES | _BESIDE:
+                    return True
+    return False
 
 
 def page_blocks(page: str) -> list[tuple[str, int]]:
@@ -98,9 +113,8 @@ def page_blocks(page: str) -> list[tuple[str, int]]:
         if name == "p" and open_ and open_[-1][0] == "p":
             open_.pop()
             place = open_[-1][1] if open_ else 1
-        marks = " ".join(m.strip("\"'") for m in _MARKS.findall(token[4] or ""))
         header = name == "header" and place != 2
-        if name in _ASIDE or header or (marks and name not in ("html", "body") and _NOTE.search(marks)):
+        if name in _ASIDE or header or (name not in ("html", "body") and _is_noted(name, token[4])):
             inside = 0
         else:
             inside = 2 if name in _MAIN and place else place
@@ -125,7 +139,7 @@ def repeated_runs(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) ->
     while depth < run:
         step = min(depth, run - depth)
         later = np.full(n, -1, np.int64)
-        later[:n - step] = rank[step:]
+        later[:max(n - step, 0)] = rank[step:]
         _, rank = np.unique(rank * (n + 2) + later + 1, return_inverse=True)
         rank = rank.astype(np.int64)
         depth += step

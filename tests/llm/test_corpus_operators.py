@@ -247,3 +247,28 @@ def test_merged_fingerprints_equal_those_of_both_texts():
             expected = [h for h in every if h < share * 2**36] or every[:1]
             own = [fingerprints.sketches(pa.array([t]), share)[0] for t in (a, b)]
             assert fingerprints.merge(*own, share).tolist() == expected
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p class=it's>one</p><p>don't</p></article>", "one\ndon't"),
+    ("<article><h2 id=\"cookies\">Cookies</h2><p class='ad-hoc'>two</p><p data-id=\"menu\">three</p></article>", "Cookies\ntwo\nthree"),
+    ("<article><p>let <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p></article>", "let x=2"),
+    ("<article><p title=\"5\" tall\">four</p></article>", "four"),
+    ("<article><p title=\"a > b\">five</p><div class=\"site-footer\">no</div><div class='ad'>no</div></article>", "five"),
+    ("Page not found", "Page not found")])
+def test_odd_markup(spark, page, text):
+    pages = spark.createDataFrame([(1, "https://site.example/x", page)], "page_id long, url string, html string")
+    assert main_text.extract_main_text(pages).first()["text"] == text
+
+
+def test_many_removed_lines_take_linear_time(spark):
+    import time
+
+    from shelfmark.llm import line_dedup
+
+    lines = [f"line number {i} of this text" for i in range(3)] + ["the same words again and again"] * 40_000
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    start = time.time()
+    found = line_dedup.remove_repeated_lines(docs, percent=100).first()
+    assert found["text"] == "\n".join(lines[:4]) and len(found["removed_lines"]) == 39_999
+    assert time.time() - start < 60
