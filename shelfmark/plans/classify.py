@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.list_literals import parse_file_lists as parse_lists
+from shelfmark.ml.folder_scores import hierarchy_scores
 from shelfmark.ml.models import ViewModel, argmax_index
 from shelfmark.ml.views import VIEWS
 from shelfmark.plans.corpus import Corpus
-from shelfmark.plans.labels import TARGETS
-from shelfmark.plans.training import VOTE_WEIGHTS, all_folder_names, ensemble_models, vote, vote_index
+from shelfmark.operators import metrics as M
+from shelfmark.operators.labels import MISSING
+from shelfmark.operators.labels import join_labels_by_location as match_by_location
+from shelfmark.plans.labels import TARGETS, class_dictionary, split_column
+from shelfmark.plans.training import (VOTE_WEIGHTS, _with_vote, all_folder_names, ensemble_models, fit_ensemble, model_path, vote,
+                                      vote_index)
 from shelfmark.session import write_table
 
 
@@ -24,23 +29,26 @@ def score_documents(docs: DataFrame, folders: DataFrame, models: dict[tuple[str,
                     keep: list[str] | None = None) -> DataFrame:
     """Wide scores: (keep..., p_<view>_<target>) probability arrays for all six models, one row per document.
 
-    Featurisers shared by the two targets of a view are applied once.
+    Featurisers shared by the two targets of a view are applied once.  What a folder's names say about its documents is
+    scored once per folder (see ``hierarchy_scores``).
     """
     from pyspark.ml.functions import vector_to_array
 
     keep = keep or ["entry_id", "filename"]
-    df = docs
-    for view in VIEWS:
+    df = hierarchy_scores(docs, folders, {t: models[("hierarchy", t)] for t in TARGETS})
+    own_names = [v for v in VIEWS if v != "hierarchy"]
+    for view in own_names:
         featurizer = models[(view, TARGETS[0])].featurizer
         df = featurizer.features(df, folders).withColumnRenamed("features", f"features_{view}")
-    for view in VIEWS:
+    for view in own_names:
         for target in TARGETS:
             clf = models[(view, target)].classifier.copy()
             suffix = f"{view}_{target}"
             clf.setFeaturesCol(f"features_{view}").setPredictionCol(f"pred_{suffix}")
             clf.setProbabilityCol(f"prob_{suffix}").setRawPredictionCol(f"raw_{suffix}")
             df = clf.transform(df)
-    return df.select(*keep, *[vector_to_array(f"prob_{v}_{t}").alias(f"p_{v}_{t}") for v in VIEWS for t in TARGETS])
+    return df.select(*keep, *[F.col(f"p_{v}_{t}") if v == "hierarchy" else vector_to_array(f"prob_{v}_{t}").alias(f"p_{v}_{t}")
+                              for v in VIEWS for t in TARGETS])
 
 
 def document_scores(corpus: Corpus) -> DataFrame:
@@ -94,6 +102,30 @@ def classify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return predictions(Corpus.of(spark, source_dir))
 
 
+def classify_documents_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label every current document by models that learned from labels matched by name and folder together.
+
+    Held-out accuracy per target and the predictions are written as tables.
+    """
+    corpus = Corpus.of(spark, source_dir)
+
+    def build():
+        matched = match_by_location(corpus.documents(), corpus.archive.record_labels).select(
+            "entry_id", "sheet_row", *[F.coalesce(t, F.lit(MISSING)).alias(t) for t in TARGETS])
+        docs = corpus.document_table().join(corpus.text_view_tokens(), "entry_id")
+        rows = corpus.materialize(docs.drop("filetext", "translatedtext").join(matched, "entry_id")
+                                  .withColumn("split", split_column(F.col("entry_id"))), "rows_by_location")
+        labels: dict[str, list[str]] = {t: [] for t in TARGETS}
+        for r in class_dictionary(rows).orderBy("target", "class_index").collect():
+            labels[r["target"]].append(r["label"])
+        held = _with_vote(fit_ensemble(corpus, rows, labels, "by_location").drop("split"), labels)
+        write_table(M.summary(held, ["target", "view"]), corpus.path("evaluation_by_location"))
+        models = {(v, t): ViewModel.load(spark, model_path(corpus, v, t, "by_location")) for v in VIEWS for t in TARGETS}
+        v = voted(score_documents(docs, all_folder_names(corpus), models))
+        return v.select("entry_id", "filename", *[decode(F.col(f"i_{t}"), labels[t]).alias(t) for t in TARGETS])
+    return corpus.stored("predictions_by_location", build)
+
+
 def score_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class probabilities and predicted index per document, for each saved view model."""
     s = document_scores(Corpus.of(spark, source_dir))

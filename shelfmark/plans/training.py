@@ -26,6 +26,8 @@ from shelfmark.session import table_exists, write_table
 
 # Weights of the text, properties and hierarchy views in the vote.
 VOTE_WEIGHTS = (1.0, 2.0, 2.0)
+# All that a classifier and its evaluation read; texts and tokens are not kept while models learn.
+LEARNING_COLUMNS = ["entry_id", "sheet_row", "split", *TARGETS, "features"]
 TIE_TOLERANCE = 1e-12
 
 
@@ -77,8 +79,8 @@ def model_path(corpus: Corpus, view: str, target: str, run: str = "ensemble") ->
 
 def _held_out_rows(model: ViewModel, featured_test: DataFrame, view: str) -> DataFrame:
     target = model.target
-    scored = model.predict_features(featured_test, ["entry_id", "sheet_row", target])
-    return scored.select("entry_id", "sheet_row", F.lit(target).alias("target"), F.lit(view).alias("view"),
+    scored = model.predict_features(featured_test, ["entry_id", "sheet_row", "split", target])
+    return scored.select("entry_id", "sheet_row", "split", F.lit(target).alias("target"), F.lit(view).alias("view"),
                          F.col(target).alias("label"), model.decode(F.col("prediction")).alias("prediction"),
                          "probability")
 
@@ -104,41 +106,46 @@ def vote_index(p: F.Column, tolerance: float = TIE_TOLERANCE) -> F.Column:
     return (F.array_position(near_top, True) - 1).cast("double")
 
 
-def train_ensemble_run(corpus: Corpus) -> DataFrame:
-    """Fit and save the six view models; return the stored held-out predictions.
+def fit_ensemble(corpus: Corpus, rows: DataFrame, labels: dict[str, list[str]], run: str) -> DataFrame:
+    """Fit six view models on the 'train' rows, save them under ``run``, and store their scores of all other rows.
 
-    Columns: entry_id, sheet_row, target, view (text, properties, hierarchy or vote),
+    ``rows``: labelled documents as ``training_rows`` gives them.  Columns: entry_id, sheet_row, split, target, view,
     label, prediction, probability.
     """
-    out_path = corpus.path("ensemble_heldout")
-    if table_exists(corpus.spark, out_path):
-        return corpus.spark.read.parquet(out_path)
-    rows = training_rows(corpus)
-    labels = dictionaries(corpus)
     folders = all_folder_names(corpus)
     train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
 
     def train_view(view: str) -> None:
         featurizer = fit_featurizer(view, train_docs, folders)
-        featured = featurizer.features(rows, folders).persist(StorageLevel.MEMORY_AND_DISK)
+        featured = featurizer.features(rows, folders).select(*LEARNING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
         def train_target(target: str) -> DataFrame:
             model = fit_view_model(featurizer, featured.where(F.col("split") == "train"), target, labels[target])
-            model.save(corpus.spark, model_path(corpus, view, target))
-            return _held_out_rows(model, featured.where(F.col("split") == "test"), view)
+            model.save(corpus.spark, model_path(corpus, view, target, run))
+            return _held_out_rows(model, featured.where(F.col("split") != "train"), view)
 
         with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
             held_out = list(pool.map(train_target, TARGETS))
-        write_table(_union(held_out), corpus.path(f"heldout_{view}"))
+        write_table(_union(held_out), corpus.path(f"heldout/{run}/{view}"))
         featured.unpersist()
 
     # The views and targets are independent jobs over cached features; submitting them
     # together lets the scheduler fill the executors while each waits on its own steps.
     with ThreadPoolExecutor(max_workers=len(VIEWS)) as pool:
         list(pool.map(train_view, VIEWS))
-    views = _union([corpus.spark.read.parquet(corpus.path(f"heldout_{v}")) for v in VIEWS])
-    write_table(_with_vote(views, labels), out_path)
-    return corpus.spark.read.parquet(out_path)
+    return _union([corpus.spark.read.parquet(corpus.path(f"heldout/{run}/{v}")) for v in VIEWS])
+
+
+def train_ensemble_run(corpus: Corpus) -> DataFrame:
+    """Fit and save the six view models; return the stored held-out predictions.
+
+    Columns: entry_id, sheet_row, target, view (text, properties, hierarchy or vote),
+    label, prediction, probability.
+    """
+    def build():
+        labels = dictionaries(corpus)
+        return _with_vote(fit_ensemble(corpus, training_rows(corpus), labels, "ensemble").drop("split"), labels)
+    return corpus.stored("ensemble_heldout", build)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -148,11 +155,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def side_by_side(per_view: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., p_text, p_properties, p_hierarchy): the views' probabilities of each row."""
+    return per_view.groupBy(*keys).agg(*[F.max(F.when(F.col("view") == v, F.col("probability"))).alias(f"p_{v}") for v in VIEWS])
+
+
 def _with_vote(per_view: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
     """Add the 1:2:2 vote rows, computed from the three views' held-out probabilities per row."""
     keys = ["entry_id", "sheet_row", "target", "label"]
-    wide = per_view.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("view") == v, F.col("probability"))).alias(f"p_{v}") for v in VIEWS])
+    wide = side_by_side(per_view, keys)
     p = vote([F.col(f"p_{v}") for v in VIEWS])
     idx = vote_index(p).cast("int")
     name = F.lit(None).cast("string")
@@ -215,7 +226,7 @@ def train_hierarchy_classifier(spark: SparkSession, source_dir: str) -> DataFram
         folders = all_folder_names(corpus)
         train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
         featurizer = fit_featurizer("hierarchy", train_docs, folders)
-        featured = featurizer.features(rows, folders).persist(StorageLevel.MEMORY_AND_DISK)
+        featured = featurizer.features(rows, folders).select(*LEARNING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         outs = []
         for target in TARGETS:
             model = fit_view_model(featurizer, featured.where(F.col("split") == "train"), target, labels[target])
