@@ -15,9 +15,10 @@ The size that divides them is where the estimated subsets and list entries cost
 Most copies in a large group are found at once: each node is compared with the most typical
 node under its three rarest shingles.  Only keys whose members these links leave apart go on.
 
-Sets that meet under a key are compared in rounds: the most typical members of each key
-are checked against all others, linked members merge, and only keys whose members are still
-apart go on, with four times as many members checked in each round.  A large group of near
+Sets that meet under a key are compared in rounds: the most typical members of each key, and
+those that belong to the smallest groups so far, are checked against all others.  Linked members
+merge, and only keys whose members are still apart go on, with four times as many members
+checked in each round.  A few strangers among the copies of one text are thus done in one round.  A large group of near
 copies therefore needs few comparisons per copy, and no comparison that could join two
 groups is left out.
 """
@@ -174,8 +175,8 @@ def _boundary(ranked: DataFrame) -> int:
 
 
 def _keys(ranked: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """(key, id, n, alone, typical, component, small): subsets of small sets, single shingles of all that large sets can meet."""
-    node = ["id", "n", "alone", "typical", "component"]
+    """(key, id, n, alone, typical, component, group_size, small): subsets of small sets, single shingles of all that large sets can meet."""
+    node = ["id", "n", "alone", "typical", "component", "group_size"]
     small = F.col("n") <= boundary
     pairs = F.expr("flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x, y))))")
     lists = F.expr("slice(rare, 1, cast(spare + 1 as int))")
@@ -195,8 +196,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _heads(keys: DataFrame, at_once: int) -> DataFrame:
-    """The ``at_once`` most typical members of each key, their columns marked as a head's."""
-    heads = top_k_per_group(keys, ["key"], [F.desc("typical"), "id"], at_once, salt_col="id")
+    """The ``at_once`` most typical members of each key and as many of its smallest groups, their columns marked as a head's."""
+    typical, strange = (top_k_per_group(keys, ["key"], order, at_once, salt_col="id").drop("rank")
+                        for order in ([F.desc("typical"), "id"], ["group_size", F.desc("typical"), "id"]))
+    heads = typical.union(strange).dropDuplicates(["key", "id", "small"])
     return heads.select("key", F.col("id").alias("head"), *[F.col(c).alias(f"head_{c}") for c in ("n", "alone", "component", "small")])
 
 
@@ -210,17 +213,24 @@ def _possible(percent: int):
 def _first_links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of each node with the most typical node under its three rarest shingles."""
     keys = store(ranked.select(F.explode(F.slice("rare", 1, 3)).alias("key"), "id", "n", "alone", "typical",
-                               F.col("id").alias("component"), F.lit(False).alias("small")))
+                               F.col("id").alias("component"), F.lit(1).alias("group_size"), F.lit(False).alias("small")))
     pairs = (keys.join(_heads(keys, 1), "key").where((F.col("id") != F.col("head")) & _possible(percent))
              .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
     return store(_linked(store(pairs), sets, percent))
 
 
+def _with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the component that ``links`` give each id, and its size."""
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (nodes.join(store(groups.join(sizes, "component")), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")).withColumn("group_size", F.coalesce("group_size", F.lit(1))))
+
+
 def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect every two sets which any links connect."""
     links = _first_links(ranked, sets, percent)
-    known = connected_components(links)
-    ranked = store(ranked.join(known, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    ranked = store(_with_groups(ranked, links))
     keys = _keys(ranked, _boundary(ranked), percent)
     members = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"),
                                       F.bit_xor(F.xxhash64("id", "small")).alias("digest")).where("low < high")
@@ -234,10 +244,8 @@ def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                         & _possible(percent))
                  .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
         links = store(links.union(_linked(store(pairs), sets, percent)))
-        groups = connected_components(links)
-        left = (open_keys.join(heads.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti")
-                .drop("component").join(groups, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
+        left = open_keys.join(heads.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti")
+        left = _with_groups(left.drop("component", "group_size"), links)
         apart = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_keys = store(left.join(apart, "key", "left_semi").select(*open_keys.columns))
         at_once *= 4
