@@ -17,8 +17,8 @@ node under its three rarest shingles.  Only keys whose members these links leave
 
 Sets that meet under a key are compared in rounds: the most typical members of each key, and
 those that belong to the smallest groups so far, are checked against all others.  Linked members
-merge, and only keys whose members are still apart go on, with four times as many members
-checked in each round.  A few strangers among the copies of one text are thus done in one round.  A large group of near
+merge, and only keys whose members are still apart go on, with sixteen times as many members
+checked in each round.  Sketches of 512 bits rule out nearly all pairs that share a passage but no more.  A few strangers among the copies of one text are thus done in one round.  A large group of near
 copies therefore needs few comparisons per copy, and no comparison that could join two
 groups is left out.
 """
@@ -26,6 +26,8 @@ groups is left out.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ from shelfmark.llm.wordhash import mix, row_sums, shingle_sets, text_slices
 from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
 BUCKET_HASHES = 2_000_000
+SKETCH = [f"sketch{i}" for i in range(8)]  # columns of 64 bits each
+FIRST_HEADS = 16
+ENTRY_COST = 50  # storing and moving one entry takes as long as comparing about this many pairs of sketches
 BROADCAST_ROWS = 2_000_000
 LARGEST_SMALL_SET = 200
 
@@ -130,40 +135,63 @@ def _shared_hashes(docs: DataFrame, words: int, percent: int, buckets: int) -> D
     return found.groupBy("node").agg((F.sum("apart") + F.max("together")).alias("shared"))
 
 
+def _parities(values: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each row, 64 bits a column: bit i tells whether an odd number of the row's hashes fall on it."""
+    place = mix(values) % np.uint64(64 * len(SKETCH))
+    column, bit = place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))
+    sketches = []
+    for i in range(len(SKETCH)):
+        odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(column == i, bit, np.uint64(0)))])
+        sketches.append((odd[first[1:]] ^ odd[first[:-1]]).view(np.int64))
+    return sketches
+
+
 def _explicit_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(id, n, shingles): the whole shingle sets, for the texts that may have partners."""
+    """(id, n, shingles, sketches): the whole shingle sets, for the texts that may have partners."""
     def sets(batches):
         for b in text_slices(batches):
             values, first = shingle_sets(b.column("text"), words)
             lists = pa.LargeListArray.from_arrays(first, values.view(np.int64)).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(np.diff(first)), lists], ["id", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(np.diff(first)), lists, *map(pa.array, _parities(values, first))],
+                                             ["id", "n", "shingles", *SKETCH])
 
-    return docs.mapInArrow(sets, "id long, n long, shingles array<long>")
+    return docs.mapInArrow(sets, "id long, n long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, n, alone, typical, rare, spare, listed) for nodes that can still have partners.
+    """(id, n, alone, typical, rare, spare, listed, sketches) for nodes that can still have partners.
 
     ``alone``: how many of the node's shingles no other node has.
     ``rare``: the node's shared shingles, rarest first, as far as keys need them.  Shingles that
     no other node has come before all these in the order and use up ``spare`` places first.
+    The shingles of a passage have the same holders throughout, so a digest of its holders stands for each shingle.
     """
     entries = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    common = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("df"), F.bit_xor(F.xxhash64("id")).alias("holders")).where("df > 1")
     spare = F.expr(f"n - ceil(n * {percent} / 100) - (n - count(1))").alias("spare")
     ranked = (entries.join(common, "shingle").groupBy("id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("all"), (F.col("n") - F.count(F.lit(1))).alias("alone"),
+              .agg(F.sort_array(F.collect_list(F.struct("df", "holders", "shingle"))).alias("all"), (F.col("n") - F.count(F.lit(1))).alias("alone"),
                    (F.sum(F.log("df")) / F.col("n")).alias("typical"), spare)
               .where("spare >= 0"))
-    return ranked.select("id", "n", "alone", "typical", "spare",
-                         F.expr("transform(slice(all, 1, cast(spare + 2 as int)), x -> x.shingle)").alias("rare"),
-                         F.expr("aggregate(slice(all, 1, cast(spare + 1 as int)), 0L, (s, x) -> s + x.df)").alias("listed"))
+    ranked = ranked.join(sets.select("id", *SKETCH), "id")
+    return ranked.select("id", "n", "alone", "typical", "spare", *SKETCH,
+                         F.expr("transform(slice(all, 1, cast(spare + 2 as int)), x -> x.holders)").alias("rare"),
+                         F.expr("aggregate(array_distinct(transform(slice(all, 1, cast(spare + 1 as int)), x -> struct(x.df, x.holders))),"
+                                f" 0L, (s, x) -> s + least(x.df, {2 * FIRST_HEADS}) + {ENTRY_COST})").alias("listed"))
+
+
+def _subsets():
+    """Keys of all two-shingle subsets of ``rare``."""
+    return F.expr("array_distinct(flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x, y)))))")
 
 
 def _boundary(ranked: DataFrame) -> int:
-    """The largest set size that enumerates subsets, where both sides together cost least."""
+    """The largest set size that enumerates subsets, where both sides together cost least.
+
+    A list entry is usually compared with the first heads of its list only, as most members merge then.
+    """
     sizes = (ranked.groupBy(F.least("n", F.lit(LARGEST_SMALL_SET + 1)).alias("n"))
-             .agg(F.sum(F.expr("size(rare) * (size(rare) - 1) / 2")).alias("subsets"), F.sum("listed").alias("listed"))
+             .agg(F.sum(ENTRY_COST * F.size(_subsets())).alias("subsets"), F.sum("listed").alias("listed"))
              .orderBy("n").collect())
     best, cost = 0, sum(r["listed"] for r in sizes)
     lowest = cost
@@ -175,12 +203,11 @@ def _boundary(ranked: DataFrame) -> int:
 
 
 def _keys(ranked: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """(key, id, n, alone, typical, component, group_size, small): subsets of small sets, single shingles of all that large sets can meet."""
-    node = ["id", "n", "alone", "typical", "component", "group_size"]
+    """(key, id, n, alone, typical, component, group_size, sketches, small): subsets of small sets, single shingles of all that large sets can meet."""
+    node = ["id", "n", "alone", "typical", "component", "group_size", *SKETCH]
     small = F.col("n") <= boundary
-    pairs = F.expr("flatten(transform(rare, (x, i) -> transform(slice(rare, i + 2, size(rare)), y -> xxhash64(x, y))))")
-    lists = F.expr("slice(rare, 1, cast(spare + 1 as int))")
-    subset_keys = ranked.where(small).select(F.explode(pairs).alias("key"), *node, F.lit(False).alias("small"))
+    lists = F.expr("array_distinct(slice(rare, 1, cast(spare + 1 as int)))")
+    subset_keys = ranked.where(small).select(F.explode(_subsets()).alias("key"), *node, F.lit(False).alias("small"))
     list_keys = (ranked.where(F.col("n") * 100 >= F.lit((boundary + 1) * percent))
                  .select(F.explode(lists).alias("key"), *node, small.alias("small")))
     return subset_keys.unionByName(list_keys)
@@ -200,20 +227,25 @@ def _heads(keys: DataFrame, at_once: int) -> DataFrame:
     typical, strange = (top_k_per_group(keys, ["key"], order, at_once, salt_col="id").drop("rank")
                         for order in ([F.desc("typical"), "id"], ["group_size", F.desc("typical"), "id"]))
     heads = typical.union(strange).dropDuplicates(["key", "id", "small"])
-    return heads.select("key", F.col("id").alias("head"), *[F.col(c).alias(f"head_{c}") for c in ("n", "alone", "component", "small")])
+    return heads.select("key", F.col("id").alias("head"), *[F.col(c).alias(f"head_{c}") for c in ("n", "alone", "component", "small", *SKETCH)])
 
 
 def _possible(percent: int):
-    """Whether a member and a head can be linked: both sizes, and the shingles that others have too, allow the threshold."""
+    """Whether a member and a head can be linked: sizes, shingles that others have too, and sketches allow the threshold.
+
+    Each bit in which two sketches differ stands for at least one shingle that only one of the sets has.
+    """
+    both = F.col("n") + F.col("head_n")
     shared = F.least(F.col("n") - F.col("alone"), F.col("head_n") - F.col("head_alone"))
+    apart = reduce(add, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"head_{c}"))) for c in SKETCH])
     return ((F.least("n", "head_n") * 100 >= F.greatest("n", "head_n") * percent)
-            & (shared * (100 + percent) >= (F.col("n") + F.col("head_n")) * percent))
+            & (shared * (100 + percent) >= both * percent) & (apart * (100 + percent) <= both * (100 - percent)))
 
 
 def _first_links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of each node with the most typical node under its three rarest shingles."""
-    keys = store(ranked.select(F.explode(F.slice("rare", 1, 3)).alias("key"), "id", "n", "alone", "typical",
-                               F.col("id").alias("component"), F.lit(1).alias("group_size"), F.lit(False).alias("small")))
+    keys = store(ranked.select(F.explode(F.slice(F.array_distinct("rare"), 1, 3)).alias("key"), "id", "n", "alone", "typical",
+                               F.col("id").alias("component"), F.lit(1).alias("group_size"), F.lit(False).alias("small"), *SKETCH))
     pairs = (keys.join(_heads(keys, 1), "key").where((F.col("id") != F.col("head")) & _possible(percent))
              .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
     return store(_linked(store(pairs), sets, percent))
@@ -234,9 +266,9 @@ def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     keys = _keys(ranked, _boundary(ranked), percent)
     members = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"),
                                       F.bit_xor(F.xxhash64("id", "small")).alias("digest")).where("low < high")
-    # Neighbouring shingles of a shared passage have the same members; one key stands for all of them.
+    # One key stands for all that have the same members.
     needed = members.groupBy("low", "high", "times", "digest").agg(F.min("key").alias("key"))
-    open_keys, at_once = store(keys.join(needed, "key", "left_semi")), 1
+    open_keys, at_once = store(keys.join(needed, "key", "left_semi")), FIRST_HEADS
     while not open_keys.isEmpty():
         heads = store(_heads(open_keys, at_once))
         pairs = (open_keys.join(heads, "key")
@@ -248,7 +280,7 @@ def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         left = _with_groups(left.drop("component", "group_size"), links)
         apart = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_keys = store(left.join(apart, "key", "left_semi").select(*open_keys.columns))
-        at_once *= 4
+        at_once *= FIRST_HEADS
     return links
 
 
