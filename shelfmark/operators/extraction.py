@@ -154,3 +154,32 @@ def text_quality_flags(routed: DataFrame) -> DataFrame:
         .alias("max_line_repeat"),
         F.coalesce(F.instr(t, "\ufffd") > 0, F.lit(False)).alias("has_replacement"),
         "flagged")
+
+
+def extractions_due(documents: DataFrame, extractions: DataFrame) -> DataFrame:
+    """The text extractions that current documents still need, with the ``reason`` for each.
+
+    ``documents`` needs entry_id, path, size_bytes, modified_at and filetype.  Each needs the method of its
+    type; a pdf whose text layer looks scanned needs ``ocr`` too, once that text layer is up to date.  A latest
+    attempt can be ``missing``, ``outdated`` (older than the file's last change) or ``failed``.
+    """
+    latest = dedupe_extractions(extractions).select("entry_id", "method", "error", "extracted_at", "n_attempts")
+    attempt = F.struct("error", "extracted_at", "n_attempts")
+    own = (F.when(F.col("filetype") == 0.0, "text_layer").when(F.col("filetype") == 1.0, "docx").otherwise("plain"))
+    flagged = choose_attempts(documents, extractions).select("entry_id", "flagged")
+
+    def reason(of: str) -> F.Column:
+        return (F.when(F.col(of).isNull(), "missing").when(F.col(f"{of}.extracted_at") < F.col("modified_at"), "outdated")
+                .when(F.col(f"{of}.error").isNotNull(), "failed"))
+
+    def due(method: F.Column, of: str, why: F.Column) -> F.Column:
+        return F.struct(method.alias("method"), why.alias("reason"), F.coalesce(F.col(f"{of}.n_attempts"), F.lit(0)).cast("long").alias("n_attempts"))
+
+    waits = F.coalesce(reason("first").isin("missing", "outdated"), F.lit(False))
+    rows = (documents.withColumn("method", own).join(latest.select("entry_id", "method", attempt.alias("first")), ["entry_id", "method"], "left")
+            .join(latest.where("method = 'ocr'").select("entry_id", attempt.alias("second")), "entry_id", "left")
+            .join(flagged, "entry_id"))
+    both = F.array(due(F.col("method"), "first", reason("first")),
+                   due(F.lit("ocr"), "second", F.when(F.col("flagged") & ~waits, reason("second"))))
+    return (rows.select("entry_id", "path", "size_bytes", F.explode(both).alias("due")).where("due.reason is not null")
+            .select("entry_id", "due.method", "path", "size_bytes", "due.reason", "due.n_attempts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.paths import area
+from shelfmark.functions.paths import area, file_type_code
 from shelfmark.functions import text as text_fn
 from shelfmark.ml import views as V
 from shelfmark.operators import documents as doc_ops
@@ -15,6 +15,7 @@ from shelfmark.operators import extraction as ext_ops
 from shelfmark.operators import language as lang_ops
 from shelfmark.operators import terms as term_ops
 from shelfmark.operators.common import bounded_broadcast
+from shelfmark.operators.listing import document_flag
 from shelfmark.plans.corpus import Corpus
 from shelfmark.plans.sql_parts import (ENGLISH_CTE, FLAT_CHAIN, LATEST_ATTEMPTS_CTE, LATEST_TRANSLATIONS_CTE,
                                        ROUTED_CHAIN, with_ctes)
@@ -35,6 +36,14 @@ def route_scanned(spark: SparkSession, source_dir: str) -> DataFrame:
     return Corpus.of(spark, source_dir).routed_text()
 
 
+def plan_extractions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extractions still to run on current documents: none yet, older than the file, or failed."""
+    corpus = Corpus.of(spark, source_dir)
+    documents = corpus.current_files().where(document_flag()).select(
+        "entry_id", "path", "size_bytes", "modified_at", file_type_code("path").alias("filetype"))
+    return ext_ops.extractions_due(documents, corpus.archive.extractions)
+
+
 def flatten_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routed text without line feeds (and without text-layer three-space runs)."""
     return ext_ops.flatten_text(Corpus.of(spark, source_dir).routed_text())
@@ -296,3 +305,17 @@ SELECT entry_id, text_sha256, group_size, first_entry_id FROM (
          min(entry_id) OVER (PARTITION BY filetext) AS first_entry_id
   FROM flat WHERE filetext IS NOT NULL AND trim(filetext) <> '')
 WHERE group_size >= 2""")
+
+PLAN_EXTRACTIONS_SQL = with_ctes(ROUTED_CHAIN + ["""
+needed AS (
+  SELECT entry_id, CASE filetype WHEN 0.0 THEN 'text_layer' WHEN 1.0 THEN 'docx' ELSE 'plain' END AS method FROM documents
+  UNION ALL SELECT entry_id, 'ocr' FROM routed WHERE flagged),
+judged AS (
+  SELECT n.entry_id, n.method, d.path, d.size_bytes, coalesce(a.n_attempts, 0) AS n_attempts,
+         CASE WHEN a.entry_id IS NULL THEN 'missing' WHEN a.extracted_at < f.modified_at THEN 'outdated'
+              WHEN a.error IS NOT NULL THEN 'failed' END AS reason
+  FROM needed n JOIN documents d USING (entry_id) JOIN current_files f USING (entry_id)
+  LEFT JOIN latest_attempts a ON a.entry_id = n.entry_id AND a.method = n.method)"""], """
+SELECT entry_id, method, path, size_bytes, reason, n_attempts FROM judged j
+WHERE reason IS NOT NULL AND NOT (method = 'ocr' AND EXISTS (
+  SELECT 1 FROM judged t WHERE t.entry_id = j.entry_id AND t.method = 'text_layer' AND t.reason IN ('missing', 'outdated')))""")
