@@ -25,6 +25,36 @@ def test_unlabelled_documents_come_least_sure_first(spark, source_dir):
     assert {r["entry_id"] for r in rows} == {r["entry_id"] for r in labels.unlabelled_documents(spark, source_dir).collect()}
 
 
+def test_reliable_probability_counts_ties_together(spark, source_dir):
+    judged = [(0.9, True), (0.9, True), (0.8, False), (0.8, True), (0.7, True), (0.7, True), (0.6, False)]
+    rows = spark.createDataFrame(judged, "probability double, correct boolean")
+    for least, expected in ((0.8, 0.7), (0.9, 0.9), (0.5, 0.6), (1.0, 0.9)):
+        assert review.reliable_from(rows, least, Corpus.of(spark, source_dir), "tied_probabilities") == expected
+    assert review.reliable_from(rows.where("not correct"), 0.5, Corpus.of(spark, source_dir), "tied_probabilities") is None
+
+
+def test_register_prefers_staff_and_trusts_models_only_where_held_out_labels_agree(spark, source_dir):
+    entered = {r["sheet_row"]: r["entered_at"] for r in Corpus.of(spark, source_dir).archive.record_labels.collect()}
+    staff = {}
+    for r in sorted(labels.relink_moved_labels(spark, source_dir).collect(), key=lambda r: (entered[r["sheet_row"]], r["sheet_row"])):
+        staff[r["entry_id"]] = r["category1"]
+    staff = {e: c for e, c in staff.items() if c and c.strip(" ")}
+    split = {r["entry_id"]: r["split"] for r in spark.createDataFrame([(e,) for e in staff], "entry_id long")
+             .withColumn("split", labels.split_column(F.col("entry_id"))).collect()}
+    for least_share in (0.95, 0.5):
+        rows = review.label_register(spark, source_dir, least_share).collect()
+        held_out = [r for r in rows if split.get(r["entry_id"]) == "test"]
+        good = [t for t in {r["probability"] for r in held_out}
+                if (right := [r["predicted"] == staff[r["entry_id"]] for r in held_out if r["probability"] >= t])
+                and sum(right) / len(right) >= least_share]
+        least = min(good, default=2)
+        assert len(rows) == len({r["entry_id"] for r in rows}) == Corpus.of(spark, source_dir).documents().count()
+        for r in rows:
+            own = staff.get(r["entry_id"])
+            assert r["category1"] == (own or r["predicted"])
+            assert r["origin"] == ("staff" if own else "model" if r["probability"] >= least else "review")
+
+
 def test_node_classes_extend_the_shared_order(spark, source_dir):
     corpus = Corpus.of(spark, source_dir)
     for target, names in training.dictionaries(corpus).items():
