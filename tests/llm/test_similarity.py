@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from shelfmark.llm import fingerprints, jaccard_join, line_dedup
@@ -130,3 +131,15 @@ def test_fingerprints_merge(spark):
     one, two, both = fingerprints.sketches(pa.array([a, b, a]), share=1.0)
     assert fingerprints.containment(both, fingerprints.merge(one, two)) == 1.0
     assert list(fingerprints.from_text(fingerprints.as_text([one])[0].as_py())) == list(one)
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        shared = rng.integers(0, 2**63, size, np.uint64)
+        sets = [np.concatenate([shared, rng.integers(0, 2**63, own, np.uint64)]) for own in (0, 3, 25)]
+        first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        bits = np.array(jaccard_join._parities(np.concatenate(sets), first)).view(np.uint64)
+        for a, b in ((0, 1), (0, 2), (1, 2)):
+            apart = sum(int(x).bit_count() for x in bits[:, a] ^ bits[:, b])
+            assert apart <= len(np.setxor1d(sets[a], sets[b]))
