@@ -109,8 +109,8 @@ def vote_index(p: F.Column, tolerance: float = TIE_TOLERANCE) -> F.Column:
 def fit_ensemble(corpus: Corpus, rows: DataFrame, labels: dict[str, list[str]], run: str) -> DataFrame:
     """Fit six view models on the 'train' rows, save them under ``run``, and store their scores of all other rows.
 
-    ``rows``: labelled documents as ``training_rows`` gives them.  Columns: entry_id, sheet_row, split, target, view,
-    label, prediction, probability.
+    ``rows``: labelled documents as ``training_rows`` gives them; ``labels``: the classes of each target to learn.
+    Columns: entry_id, sheet_row, split, target, view, label, prediction, probability.
     """
     folders = all_folder_names(corpus)
     train_docs = rows.where(F.col("split") == "train").dropDuplicates(["entry_id"])
@@ -124,8 +124,8 @@ def fit_ensemble(corpus: Corpus, rows: DataFrame, labels: dict[str, list[str]],
             model.save(corpus.spark, model_path(corpus, view, target, run))
             return _held_out_rows(model, featured.where(F.col("split") != "train"), view)
 
-        with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
-            held_out = list(pool.map(train_target, TARGETS))
+        with ThreadPoolExecutor(max_workers=len(labels)) as pool:
+            held_out = list(pool.map(train_target, labels))
         write_table(_union(held_out), corpus.path(f"heldout/{run}/{view}"))
         featured.unpersist()
 
@@ -160,19 +160,19 @@ def side_by_side(per_view: DataFrame, keys: list[str]) -> DataFrame:
     return per_view.groupBy(*keys).agg(*[F.max(F.when(F.col("view") == v, F.col("probability"))).alias(f"p_{v}") for v in VIEWS])
 
 
-def _with_vote(per_view: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
-    """Add the 1:2:2 vote rows, computed from the three views' held-out probabilities per row."""
-    keys = ["entry_id", "sheet_row", "target", "label"]
-    wide = side_by_side(per_view, keys)
+def vote_rows(per_view: DataFrame, labels: dict[str, list[str]], keys: list[str]) -> DataFrame:
+    """(keys..., prediction, probability): the 1:2:2 vote of the views' probabilities; ``keys`` hold the target."""
     p = vote([F.col(f"p_{v}") for v in VIEWS])
-    idx = vote_index(p).cast("int")
     name = F.lit(None).cast("string")
-    for t in TARGETS:
-        names = F.array(*[F.lit(x) for x in labels[t]])
-        name = F.when(F.col("target") == t, F.element_at(names, idx + 1)).otherwise(name)
-    votes = wide.select(*keys[:3], F.lit("vote").alias("view"), "label", name.alias("prediction"),
-                        p.alias("probability"))
-    return per_view.unionByName(votes)
+    for t, names in labels.items():
+        name = F.when(F.col("target") == t, F.element_at(F.array(*map(F.lit, names)), vote_index(p).cast("int") + 1)).otherwise(name)
+    return side_by_side(per_view, keys).select(*keys, name.alias("prediction"), p.alias("probability"))
+
+
+def _with_vote(per_view: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
+    """Add the vote's rows to those of the three views."""
+    votes = vote_rows(per_view, labels, ["entry_id", "sheet_row", "target", "label"])
+    return per_view.unionByName(votes.withColumn("view", F.lit("vote")))
 
 
 def ensemble_models(corpus: Corpus) -> dict[tuple[str, str], ViewModel]:
