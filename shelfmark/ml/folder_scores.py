@@ -39,8 +39,8 @@ def _add_raw_scores(rows: DataFrame, models: dict[str, ViewModel], name: str) ->
     return rows.drop("_features", "_empty_block")
 
 
-def hierarchy_scores(docs: DataFrame, folders: DataFrame, models: dict[str, ViewModel]) -> DataFrame:
-    """``docs`` with ``p_hierarchy_<target>``, the class probabilities of each target's multinomial logistic model.
+def hierarchy_raw_scores(docs: DataFrame, folders: DataFrame, models: dict[str, ViewModel]) -> DataFrame:
+    """``docs`` with ``raw_hierarchy_<target>``, the class scores of each target's multinomial logistic model.
 
     ``models`` (by target) share their featurisers.  ``folders``: distinct (parent_id, name) pairs or counted vectors.
     """
@@ -62,5 +62,13 @@ def hierarchy_scores(docs: DataFrame, folders: DataFrame, models: dict[str, View
     for t in models:
         total = F.when(F.col(f"_folder_{t}").isNull(), F.col(f"_own_{t}")).otherwise(
             F.zip_with(f"_own_{t}", f"_folder_{t}", lambda a, b: a + b))
-        out = out.withColumn(f"p_hierarchy_{t}", softmax(total)).drop(f"_own_{t}", f"_folder_{t}")
+        out = out.withColumn(f"raw_hierarchy_{t}", total).drop(f"_own_{t}", f"_folder_{t}")
     return out.drop("_folder_id")
+
+
+def hierarchy_scores(docs: DataFrame, folders: DataFrame, models: dict[str, ViewModel]) -> DataFrame:
+    """``docs`` with ``p_hierarchy_<target>``, the class probabilities that follow from the class scores."""
+    out = hierarchy_raw_scores(docs, folders, models)
+    for t in models:
+        out = out.withColumn(f"p_hierarchy_{t}", softmax(F.col(f"raw_hierarchy_{t}"))).drop(f"raw_hierarchy_{t}")
+    return out
