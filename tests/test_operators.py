@@ -219,3 +219,9 @@ def test_label_sheet_export_round_trip(spark, tmp_path):
         ("Minutes.docx", "records\\Board", "Governance", "Two\nlines")]
     kept = read_label_sheet_csv(spark, str(csv), keep_retention=True, fill=None).collect()
     assert kept[0]["category3"] == "Keep 7y" and kept[1]["category3"] is None
+
+
+def test_pooling_does_not_sort_token_vectors(spark):
+    looked = spark.range(3).select(F.col("id").alias("entry_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("vector"))
+    plan = emb_ops.mean_pool(looked, looked, dim=2)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
