@@ -11,7 +11,7 @@ from shelfmark.ml.views import VIEWS
 from shelfmark.operators.common import md5_bucket
 from shelfmark.plans.corpus import Corpus
 from shelfmark.plans.labels import TARGETS
-from shelfmark.plans.training import TIE_TOLERANCE, VOTE_WEIGHTS, dictionaries, fit_ensemble, side_by_side, training_rows
+from shelfmark.plans.training import TIE_TOLERANCE, VOTE_WEIGHTS, dictionaries, fit_ensemble, per_label, side_by_side, training_documents
 from shelfmark.session import write_table
 
 REFERENCE = tuple(w / sum(VOTE_WEIGHTS) for w in VOTE_WEIGHTS)
@@ -29,8 +29,9 @@ def weight_grid(steps: int = 20) -> list[Weights]:
 def count_hits(scores: DataFrame, candidates: list[Weights]) -> DataFrame:
     """(target, candidate, hits, n_rows): for how many rows each candidate's vote names the label.
 
-    ``scores``: target, ``label_index`` and the views' probabilities (p_text, p_properties, p_hierarchy).  Each task
-    tries all candidates on its rows and passes on one count for each, so the search is one pass over the data.
+    ``scores``: target, ``label_index`` and the views' probabilities (p_text, p_properties, p_hierarchy), and ``n_rows``
+    if a row stands for several.  Each task tries all candidates on its rows and passes on one count for each, so the
+    search is one pass over the data.
     """
     weights = np.array(candidates)
 
@@ -47,14 +48,16 @@ def count_hits(scores: DataFrame, candidates: list[Weights]) -> DataFrame:
                     votes = np.einsum("cv,vnk->nck", weights, p)
                     voted = (votes >= votes.max(axis=2, keepdims=True) - TIE_TOLERANCE).argmax(axis=2)
                     right = voted == block.column("label_index").to_numpy(zero_copy_only=False)[:, None]
-                    hits[target] = hits.get(target, 0) + right.sum(axis=0)
-                    rows[target] = rows.get(target, 0) + block.num_rows
+                    n = block.column("n_rows").to_numpy()
+                    hits[target] = hits.get(target, 0) + n @ right
+                    rows[target] = rows.get(target, 0) + int(n.sum())
         for target, found in hits.items():
             yield pa.RecordBatch.from_pydict({
                 "target": pa.array([target] * len(found)), "candidate": pa.array(range(len(found)), pa.int64()),
                 "hits": pa.array(found, pa.int64()), "n_rows": pa.array([rows[target]] * len(found), pa.int64())})
 
-    counted = scores.select("target", "label_index", *[f"p_{v}" for v in VIEWS]).mapInArrow(
+    n_rows = F.col("n_rows") if "n_rows" in scores.columns else F.lit(1).cast("long").alias("n_rows")
+    counted = scores.select("target", "label_index", n_rows, *[f"p_{v}" for v in VIEWS]).mapInArrow(
         count, "target string, candidate long, hits long, n_rows long")
     return counted.groupBy("target", "candidate").agg(F.sum("hits").alias("hits"), F.sum("n_rows").alias("n_rows"))
 
@@ -85,8 +88,8 @@ def tune_vote_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def build():
         aside = (F.col("split") == "train") & (md5_bucket(F.col("entry_id"), seed=101) < CHOICE_PERCENT)
-        rows = training_rows(corpus).withColumn("split", F.when(aside, "choice").otherwise(F.col("split")))
-        scores = side_by_side(fit_ensemble(corpus, rows, labels, "choice"), ["entry_id", "sheet_row", "split", "target", "label"])
+        rows = training_documents(corpus).withColumn("split", F.when(aside, "choice").otherwise(F.col("split")))
+        scores = per_label(side_by_side(fit_ensemble(corpus, rows, labels, "choice"), ["entry_id", "split", "target", "labels"]))
         index = F.lit(None).cast("long")
         for t in TARGETS:
             index = F.when(F.col("target") == t, F.array_position(F.array(*map(F.lit, labels[t])), F.col("label")) - 1).otherwise(index)

@@ -13,6 +13,7 @@ from shelfmark.functions.paths import base_name, file_type_code, folder_parts, i
 from shelfmark.functions.porter import porter_stem
 from shelfmark.functions.text import normalize_tokens, remove_stop_words, split_sentences, tokenize
 from shelfmark.ml.models import Featurizer, fit_view_model
+from shelfmark.operators.labels import class_counts, class_totals
 from shelfmark.operators import documents as doc_ops
 from shelfmark.operators import embeddings as emb_ops
 from shelfmark.operators import labels as label_ops
@@ -221,6 +222,28 @@ def test_label_sheet_export_round_trip(spark, tmp_path):
     assert kept[0]["category3"] == "Keep 7y" and kept[1]["category3"] is None
 
 
+def test_a_weighted_row_counts_as_several_equal_rows(spark):
+    times = {0: 1, 1: 7, 2: 1, 3: 2, 4: 30, 5: 1}
+    rows = [(i, "ab"[i % 2], Vectors.dense([float(i), float(i * i % 5)]), n) for i, n in times.items()]
+    once = spark.createDataFrame(rows, ["id", "target", "features", "n_rows"])
+    repeated = once.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int")))).drop("_n", "n_rows")
+    stand_in = Featurizer("text", None, None, "counts", True)
+    found = [{r["id"]: list(r["probability"]) for r in fit_view_model(stand_in, train, "target", ["a", "b"])
+              .predict_features(once, ["id"]).collect()} for train in (once, repeated)]
+    assert all(found[0][i] == pytest.approx(found[1][i], abs=1e-4) for i in times)
+
+
+def test_a_shared_name_gives_one_entry_per_class(spark):
+    sheet = spark.createDataFrame([("Untitled.pdf", "A", None)] * 3 + [("Untitled.pdf", "B", "x"), ("Plan.pdf", None, "x")],
+                                  "document_name string, category1 string, category2 string")
+    counts = class_counts(sheet, ["document_name"], ("category1", "category2"))
+    assert {r["document_name"]: ([tuple(c) for c in r["category1"]], [tuple(c) for c in r["category2"]]) for r in counts.collect()} == {
+        "Untitled.pdf": ([("A", 3), ("B", 1)], [("NotSpecified", 3), ("x", 1)]), "Plan.pdf": ([("NotSpecified", 1)], [("x", 1)])}
+    totals = {(r["target"], r["label"]): r["n_rows"] for r in class_totals(counts, ("category1", "category2")).collect()}
+    assert totals == {("category1", "A"): 3, ("category1", "B"): 1, ("category1", "NotSpecified"): 1,
+                      ("category2", "NotSpecified"): 3, ("category2", "x"): 2}
+
+
 def test_pooling_does_not_sort_token_vectors(spark):
     looked = spark.range(3).select(F.col("id").alias("entry_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("vector"))
     plan = emb_ops.mean_pool(looked, looked, dim=2)._jdf.queryExecution().executedPlan().toString()
