@@ -42,3 +42,26 @@ def test_tree_has_at_most_eight_leaves(spark, source_dir):
     df = comparison.decision_tree(spark, source_dir)
     assert df.select("probability").distinct().count() <= 8
 
+
+
+@pytest.mark.parametrize("name", ["logistic_regression", "one_vs_rest"])
+def test_few_rows_are_learned_in_one_partition(spark, monkeypatch, name):
+    from pyspark.ml.linalg import Vectors
+
+    from shelfmark.ml import models
+
+    used = []
+    make = models.make_classifier
+
+    def watched(*args):
+        estimator = make(*args)
+        fit = estimator.fit
+        estimator.fit = lambda rows: used.append((rows.rdd.getNumPartitions(), rows.count())) or fit(rows)
+        return estimator
+
+    monkeypatch.setattr(models, "make_classifier", watched)
+    rows = spark.createDataFrame([(Vectors.dense(float(i % 3), float(i % 2)), "abc"[i % 3]) for i in range(60)], ["features", "kind"])
+    featurizer = models.Featurizer("properties", None, None, "tfidf", True)
+    models.fit_view_model(featurizer, rows.repartition(8), "kind", ["a", "b", "c"], name)
+    assert used == [(1, 60)]
+    assert models.in_few_parts(rows.repartition(8), rows_per_part=20).rdd.getNumPartitions() == 3
