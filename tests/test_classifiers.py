@@ -65,3 +65,13 @@ def test_few_rows_are_learned_in_one_partition(spark, monkeypatch, name):
     models.fit_view_model(featurizer, rows.repartition(8), "kind", ["a", "b", "c"], name)
     assert used == [(1, 60)]
     assert models.in_few_parts(rows.repartition(8), rows_per_part=20).rdd.getNumPartitions() == 3
+
+
+def test_many_rows_are_learned_in_one_partition_for_each_core(spark):
+    from shelfmark.ml.models import in_few_parts
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 100 * cores, 1, 10 * cores)
+    assert in_few_parts(rows, rows_per_part=10, most_rows=100).rdd.getNumPartitions() == cores
+    assert in_few_parts(rows, rows_per_part=10, most_rows=50).rdd.getNumPartitions() == 2 * cores
+    assert in_few_parts(rows).count() == 100 * cores
