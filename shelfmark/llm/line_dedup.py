@@ -56,14 +56,15 @@ def _line_table(docs: DataFrame) -> DataFrame:
     Counts are kept as twelfths of their binary logarithm, rounded up; a single one is exact.
     """
     def scan(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for b in text_slices(batches):
             row, number, values, first = _line_sets(b.column("text"))
             n = np.diff(first)
             node = row_sums(mix(values), first)
             new = np.zeros(len(n), bool)
             new[np.unique(node, return_index=True)[1]] = True
-            total += np.bincount((values[np.repeat(new, n)] % _U(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            slots, found = np.unique((values[np.repeat(new, n)] % _U(COUNTERS)).astype(np.uint32), return_counts=True)
+            total[slots] += found.astype(np.uint32)
             some = np.flatnonzero(n > 0)
             none = pa.nulls(len(some), pa.binary())
             yield pa.RecordBatch.from_arrays(
