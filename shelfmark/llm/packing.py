@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, id_col: st
             size = np.minimum(words[row] - number * most, most)
             start = np.where(number > 0, np.append(begin, len(raw))[first[row] + number * most], bounds[row])
             offsets = np.append(start, len(raw)).astype(np.int64)  # pieces follow each other without a gap
-            texts = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(offsets), pa.py_buffer(raw.tobytes()))
+            texts = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(offsets), pa.py_buffer(raw))
             bins, places, final = pack((size + 1).tolist(), lengths, cost)
             bins = np.array(bins, np.int64)
             out = pa.RecordBatch.from_arrays([

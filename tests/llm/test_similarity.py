@@ -6,11 +6,13 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfmark.llm import fingerprints, jaccard_join, line_dedup
+from shelfmark.llm import fingerprints, jaccard_join, line_dedup, wordhash
 
 WORDS = [f"w{i}" for i in range(60)]
 
@@ -143,3 +145,14 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_shingles():
         for a, b in ((0, 1), (0, 2), (1, 2)):
             apart = sum(int(x).bit_count() for x in bits[:, a] ^ bits[:, b])
             assert apart <= len(np.setxor1d(sets[a], sets[b]))
+
+
+def test_hashing_words_takes_little_memory_beside_the_text():
+    raw, bounds = wordhash.text_bytes(pa.array([("x" * 999 + " ") * 1000]))
+    wordhash.hash_words(raw, bounds)
+    tracemalloc.start()
+    try:
+        wordhash.hash_words(raw, bounds)
+        assert tracemalloc.get_traced_memory()[1] < 12 * len(raw)
+    finally:
+        tracemalloc.stop()
