@@ -15,10 +15,11 @@ The size that divides them is where the estimated subsets and list entries cost
 Most copies in a large group are found at once: each node is compared with the most typical
 node under its three rarest shingles.  Only keys whose members these links leave apart go on.
 
-Sets that meet under a key are compared in rounds: the most typical members of each key, and
-those that belong to the smallest groups so far, are checked against all others.  Linked members
+Sets that meet under a key are compared in rounds: the most typical member of each key, and
+one that belongs to the smallest group so far, are checked against all others.  Linked members
 merge, and only keys whose members are still apart go on, with sixteen times as many members
-checked in each round.  Sketches of 512 bits rule out nearly all pairs that share a passage but no more.  A few strangers among the copies of one text are thus done in one round.  A large group of near
+checked in each round.  As two sets meet under many keys, one member each at first saves most comparisons
+of sets that it links anyway.  Groups that were found are merged whole; their links are not followed again.  Sketches of 512 bits rule out nearly all pairs that share a passage but no more.  A few strangers among the copies of one text are thus done in one round.  A large group of near
 copies therefore needs few comparisons per copy, and no comparison that could join two
 groups is left out.
 """
@@ -40,7 +41,7 @@ from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
 BUCKET_HASHES = 2_000_000
 SKETCH = [f"sketch{i}" for i in range(8)]  # columns of 64 bits each
-FIRST_HEADS = 16
+MORE_HEADS = 16  # each round checks so many times the members of the round before
 ENTRY_COST = 50  # storing and moving one entry takes as long as comparing about this many pairs of sketches
 BROADCAST_ROWS = 2_000_000
 LARGEST_SMALL_SET = 200
@@ -177,7 +178,7 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.select("id", "n", "alone", "typical", "spare", *SKETCH,
                          F.expr("transform(slice(all, 1, cast(spare + 2 as int)), x -> x.holders)").alias("rare"),
                          F.expr("aggregate(array_distinct(transform(slice(all, 1, cast(spare + 1 as int)), x -> struct(x.df, x.holders))),"
-                                f" 0L, (s, x) -> s + least(x.df, {2 * FIRST_HEADS}) + {ENTRY_COST})").alias("listed"))
+                                f" 0L, (s, x) -> s + least(x.df, {2 * MORE_HEADS}) + {ENTRY_COST})").alias("listed"))
 
 
 def _subsets():
@@ -219,7 +220,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select("a", "b"))
+            .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select(*pairs.columns))
 
 
 def _heads(keys: DataFrame, at_once: int) -> DataFrame:
@@ -251,37 +252,44 @@ def _first_links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return store(_linked(store(pairs), sets, percent))
 
 
-def _with_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` with the component that ``links`` give each id, and its size."""
-    groups = connected_components(links)
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after ``links`` (a, b) between components have joined these."""
+    joined = connected_components(links).withColumnRenamed("component", "joined").withColumnRenamed("id", "component")
+    return store(groups.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component")))
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the component of each id and its size."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (nodes.join(store(groups.join(sizes, "component")), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")).withColumn("group_size", F.coalesce("group_size", F.lit(1))))
+    return rows.join(groups.join(sizes, "component"), "id")
 
 
-def _links(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect every two sets which any links connect."""
-    links = _first_links(ranked, sets, percent)
-    ranked = store(_with_groups(ranked, links))
+def _groups(ranked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, component): the smallest id that links reach from each id of ``ranked``."""
+    groups = _merged(ranked.select("id", F.col("id").alias("component")), _first_links(ranked, sets, percent))
+    ranked = store(_with_groups(ranked, groups))
     keys = _keys(ranked, _boundary(ranked), percent)
     members = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("times"),
                                       F.bit_xor(F.xxhash64("id", "small")).alias("digest")).where("low < high")
     # One key stands for all that have the same members.
     needed = members.groupBy("low", "high", "times", "digest").agg(F.min("key").alias("key"))
-    open_keys, at_once = store(keys.join(needed, "key", "left_semi")), FIRST_HEADS
+    open_keys, at_once = store(keys.join(needed, "key", "left_semi")), 1
     while not open_keys.isEmpty():
         heads = store(_heads(open_keys, at_once))
+        member, head = F.struct("id", "component"), F.struct(F.col("head").alias("id"), F.col("head_component").alias("component"))
         pairs = (open_keys.join(heads, "key")
                  .where((F.col("component") != F.col("head_component")) & ~(F.col("small") & F.col("head_small"))
                         & _possible(percent))
-                 .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
-        links = store(links.union(_linked(store(pairs), sets, percent)))
+                 .select(F.least(member, head).alias("x"), F.greatest(member, head).alias("y")).distinct()
+                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.component").alias("of_a"), F.col("y.component").alias("of_b")))
+        links = _linked(store(pairs), sets, percent)
+        groups = _merged(groups, links.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct())
         left = open_keys.join(heads.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti")
-        left = _with_groups(left.drop("component", "group_size"), links)
+        left = _with_groups(left.drop("component", "group_size"), groups)
         apart = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_keys = store(left.join(apart, "key", "left_semi").select(*open_keys.columns))
-        at_once *= FIRST_HEADS
-    return links
+        at_once *= MORE_HEADS
+    return groups
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -306,7 +314,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = store(_explicit_sets(docs.join(bounded_broadcast(possible, BROADCAST_ROWS), "id", "left_semi"), words)
                  .dropDuplicates(["id"]))
     ranked = store(_rarest_first(sets, percent))
-    groups = connected_components(_links(ranked, sets, percent)).withColumnRenamed("id", "first")
+    groups = _groups(ranked, sets, percent).withColumnRenamed("id", "first")
     nodes = (nodes.withColumnRenamed("id", "first").join(groups, "first", "left")
              .withColumn("component", F.coalesce("component", "first")))
     return (summaries.join(nodes, ["n", "node", "check"], "left")

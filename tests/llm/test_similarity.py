@@ -86,6 +86,20 @@ def test_groups_of_empty_and_repeated_rows(spark, rows):
     assert all(r["component_id"] == (r["doc_id"] if r["n_shingles"] == 0 else 1) for r in found)
 
 
+def test_no_link_is_followed_in_two_rounds(spark, monkeypatch):
+    followed, components = [], jaccard_join.connected_components
+
+    def record(links):
+        followed.append({(r["a"], r["b"]) for r in links.collect()})
+        return components(links)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", record)
+    docs = spark.createDataFrame(list(enumerate(near_copies(1, 150))), "doc_id long, text string")
+    jaccard_join.jaccard_groups(docs).collect()
+    assert len(followed) > 1 and followed[0]
+    assert sum(map(len, followed)) == len(set().union(*followed))
+
+
 def test_repeated_lines_equal_brute_force(spark):
     lines = [t and t.replace("\n", " ") for t in near_copies(2, 160)]
     rng = random.Random(3)
