@@ -26,6 +26,7 @@ from shelfmark.operators.common import bounded_broadcast, top_k_per_group
 
 COUNTERS = 1 << 22
 CHUNK = 1 << 16
+SLICE_BYTES = 1 << 20  # of text at once: its lines and their words take about fifteen times as much
 FEW_LINES = 2000
 FIRST_HEADS = 64
 _ENTRY = np.dtype([("word", "u4"), ("n", "u4"), ("place", "u4"), ("node", "u8"), ("bits", "u8"), ("more_bits", "u8")])
@@ -57,7 +58,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
     """
     def scan(batches):
         total = np.zeros(COUNTERS, np.uint32)
-        for b in text_slices(batches):
+        for b in text_slices(batches, most=SLICE_BYTES):
             row, number, values, first = _line_sets(b.column("text"))
             n = np.diff(first)
             node = row_sums(mix(values), first)
@@ -133,7 +134,7 @@ def _entries(docs: DataFrame, counts, percent: int, buckets: int) -> DataFrame:
     """
     def post(batches):
         common = counts.value
-        for b in text_slices(batches):
+        for b in text_slices(batches, most=SLICE_BYTES):
             _, _, values, first = _line_sets(b.column("text"))
             node = row_sums(mix(values), first)
             one = np.unique(node, return_index=True)[1]
@@ -208,7 +209,7 @@ class _WordSets:
 
     def _sets(self, nodes: DataFrame) -> DataFrame:
         def pick(batches):
-            for b in text_slices(batches):
+            for b in text_slices(batches, most=SLICE_BYTES):
                 _, number, values, first = _line_sets(b.column("text"))
                 begin = np.append(np.flatnonzero(number == 0), len(number))
                 wanted = b.column("wanted").to_pylist()

@@ -66,14 +66,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about SLICE_BYTES of text, one row at least, to bound working memory."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``most`` bytes of text, one row at least, to bound working memory."""
     for b in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < b.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), at + 1)
+            to = max(int(np.searchsorted(ends, before + most, side="right")), at + 1)
             yield b.slice(at, to - at)
             at = to
 

@@ -124,6 +124,26 @@ def test_lines_of_frequent_words_meet_in_rounds(spark, monkeypatch):
     test_repeated_lines_equal_brute_force(spark)
 
 
+def test_entries_of_lines_take_little_memory_beside_the_text():
+    class Docs:
+        def mapInArrow(self, function, schema):
+            return function
+
+    class Counts:
+        value = np.full(line_dedup.COUNTERS, 3, np.float32)
+
+    texts = ["\n".join(f"line {i} of text {k} has words" for i in range(40)) for k in range(4000)]
+    batch = pa.record_batch({"id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    entries = line_dedup._entries(Docs(), Counts, 80, 8)
+    tracemalloc.start()
+    try:
+        for _ in entries([batch]):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 10 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_edited_fingerprints(spark):
     texts = near_copies(4, 80)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
